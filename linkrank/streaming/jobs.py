@@ -9,6 +9,8 @@ its version already committed) and changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,3 +263,34 @@ def stream_rank_refresh(spark: SparkSession, base_dir: str, out: str | None = No
     pages = tables.web_pages(spark, base_dir, ("page_id",)).select(F.col("page_id").alias("id"))
     ranks = rank_refresh(spark, stream_table(spark, base_dir, "web_links"), pages, out)
     return ranks.select(F.col("id").alias("page_id"), "rank")
+
+
+def upsert_merge(spark: SparkSession, links: DataFrame, out: str, start: str = "2026-08-01", batch_days: int = 7, buckets: int = 64) -> DataFrame:
+    """Build the live-edge table from rows ingested before ``start``, then merge later rows.
+
+    Later rows are merged in ``batch_days`` slices of ingested_at, oldest
+    first; each merge rewrites only the buckets its pairs fall into. The
+    result equals the live edges over all rows whatever the slicing.
+    """
+    table = KeyedTable(spark, fs.join(out, "decisions"), ["src", "dst"], DECISIONS_SCHEMA, buckets)
+    begin = int(datetime.strptime(start, "%Y-%m-%d").replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+    micros = F.unix_micros("ingested_at")
+    rows = links.select("src", "dst", "op", "fetched_at", "ingested_at")
+    table.upsert(batch_decisions(rows.where(micros < F.lit(begin))), merge_latest, 0)
+    last = rows.agg(F.max(micros)).first()[0]
+    step = batch_days * 86_400_000_000
+    version = 1
+    lo = begin
+    while last is not None and lo <= last:
+        hi = lo + step
+        batch = rows.where((micros >= F.lit(lo)) & (micros < F.lit(hi)))
+        table.upsert(batch_decisions(batch), merge_latest, version)
+        version += 1
+        lo = hi
+    return live_from(table)
+
+
+def link_upsert_merge(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Live-edge table kept current by weekly merges of newly ingested rows."""
+    out = out or fs.fresh_folder(spark, "link_upsert_merge")
+    return upsert_merge(spark, tables.web_links(spark, base_dir), out)
