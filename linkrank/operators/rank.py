@@ -209,11 +209,7 @@ def run_rank(
             *groups, "id", F.coalesce("rank", F.lit(0.0)).alias("rank"), "leak", "nsalt"
         )
 
-    done = store.last_round()
-    done = min(done, iterations)
-    trace_rows = []
-    for t in range(1, done + 1):
-        trace_rows.append((t, store.finished(f"round-{t:05d}").get("dangling_mass")))
+    done = min(store.last_round(), iterations)
     converged = False
     if done > 0:
         state = store.load(f"round-{done:05d}")
@@ -226,14 +222,9 @@ def run_rank(
     t = done
     while t < iterations and not converged:
         t += 1
-        meta = {}
-        if groups:
-            dmass = state.groupBy(*groups).agg((F.sum(F.col("rank") * F.col("leak")) * F.lit(copies)).alias("D"))
-            d_value = None
-        else:
-            d_value = state.agg(F.sum(F.col("rank") * F.col("leak"))).first()[0] or 0.0
-            d_value = float(d_value) * copies
-            meta["dangling_mass"] = d_value
+        # D is a one-row aggregate of the previous ranks (per group when
+        # grouped), joined into the same plan instead of a separate job.
+        dmass = state.groupBy(*groups).agg((F.coalesce(F.sum(F.col("rank") * F.col("leak")), F.lit(0.0)) * F.lit(copies)).alias("D"))
         src_side = state.where(F.col("leak") < 1.0).select(*groups, F.col("id").alias("src"), "rank", "nsalt")
         if not use_broadcast:
             src_side = src_side.select(
@@ -249,15 +240,14 @@ def run_rank(
         joined = tele.join(mass, [*groups, "id"], "full")
         if groups:
             joined = joined.join(dmass, groups, "left").withColumn("D", F.coalesce("D", F.lit(0.0)))
-            dcol = F.col("D")
         else:
-            dcol = F.lit(d_value)
+            joined = joined.crossJoin(F.broadcast(dmass))
         new = joined.select(
             *groups,
             "id",
             (
                 F.lit(1.0 - a) * F.coalesce("m", F.lit(0.0))
-                + (F.lit(1.0 - a) * dcol + F.lit(a)) * F.coalesce("p", F.lit(0.0))
+                + (F.lit(1.0 - a) * F.col("D") + F.lit(a)) * F.coalesce("p", F.lit(0.0))
             ).alias("rank"),
             F.coalesce("leak", "m_leak", F.lit(1.0)).alias("leak"),
             F.coalesce("nsalt", "m_nsalt", F.lit(1)).alias("nsalt"),
@@ -270,23 +260,39 @@ def run_rank(
                 .agg(F.sum(F.abs(F.coalesce(F.col("n.rank"), F.lit(0.0)) - F.coalesce(F.col("o.rank"), F.lit(0.0)))))
                 .first()[0]
             )
-            meta["change"] = float(change or 0.0)
-            fs.write_json(spark, store._marker(f"round-{t:05d}"), {**meta, "path": store.finished(f"round-{t:05d}-data")["path"]})
+            meta = {"change": float(change or 0.0), "path": store.finished(f"round-{t:05d}-data")["path"]}
+            fs.write_json(spark, store._marker(f"round-{t:05d}"), meta)
             state = saved
             converged = meta["change"] < tolerance
         else:
-            state = store.save(f"round-{t:05d}", new, meta)
-        trace_rows.append((t, meta.get("dangling_mass")))
+            state = store.save(f"round-{t:05d}", new)
 
     if not use_broadcast:
         e_side.unpersist()
     ranks = state.select(*groups, "id", "rank")
     trace = None
     if not groups:
-        trace = spark.createDataFrame(trace_rows, "iteration INT, dangling_mass DOUBLE")
+        trace = _trace(spark, store, state0, t, copies)
     return RankResult(ranks=ranks, trace=trace, rounds=t, store=store)
 
 
+def _trace(spark: SparkSession, store: RoundStore, state0: DataFrame, rounds: int, copies: int) -> DataFrame:
+    """iteration t, dangling mass D_t: the leaked rank of round t-1, read from stored rounds."""
+    parts = []
+    for t in range(1, rounds + 1):
+        prev = state0 if t == 1 else store.load(f"round-{t - 1:05d}")
+        parts.append(
+            prev.agg((F.coalesce(F.sum(F.col("rank") * F.col("leak")), F.lit(0.0)) * F.lit(copies)).alias("dangling_mass"))
+            .select(F.lit(t).cast("int").alias("iteration"), "dangling_mass")
+        )
+    if not parts:
+        return spark.createDataFrame([], "iteration INT, dangling_mass DOUBLE")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def rank_one_round(spark: SparkSession, edges: DataFrame, pages: DataFrame | None = None, teleport: float = TELEPORT):
     """One round from uniform ranks, kept in one plan: id, incoming_mass, rank.
 
