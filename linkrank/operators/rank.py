@@ -167,7 +167,10 @@ def run_rank(
     weighted = store.load("edges")
     deg = store.load("pages")
     if weighted is None or deg is None:
-        w_df, d_df = _prepare(edges, pages, groups, edge_groups, sink_id, salt_cap)
+        # The input edges (often an aggregation over a large log) are computed
+        # once and read back; the page and edge tables both derive from them.
+        src_edges = store.save_or_load("input", lambda: edges.select(*edge_groups, "src", "dst"))
+        w_df, d_df = _prepare(src_edges, pages, groups, edge_groups, sink_id, salt_cap)
         deg = store.save("pages", d_df)
         weighted = store.save("edges", w_df)
 
@@ -269,6 +272,7 @@ def run_rank(
 
     if not use_broadcast:
         e_side.unpersist()
+    tele.unpersist()
     ranks = state.select(*groups, "id", "rank")
     trace = None
     if not groups:
