@@ -1,11 +1,11 @@
-"""The original ranking and generator jobs on synthetic chain graphs.
+"""The chain-graph ranking and generator jobs on synthetic chain graphs.
 
 ``chain_rank`` ranks k chains of k pages by the one-chain shortcut: all
 chains are alike, so one chain (k rows) is iterated with N = k^2 and its
 dangling mass counted k times, then its ranks are copied to every chain.
 ``chain_graph_rank`` ranks the whole generated graph without the shortcut.
 
-Run folders follow the original layout: ``<out>/Iteration<T>/part-*`` with
+Run folders follow the run-folder layout: ``<out>/Iteration<T>/part-*`` with
 ``(id,rank)`` lines and ``<out>/Iteration<T>/Dummy`` with ``(0,D_T)``. A run
 refuses to start when its folder is already listed in a file catalogue (such
 as ``rank_dumps``) or exists on storage, and then writes nothing.
@@ -77,7 +77,7 @@ def run_chain_rank(
     logical_out: str | None = None,
     strategy: str = "shuffle",
 ) -> DataFrame:
-    """The original job: rank k chains, write the run folder, return (id, rank).
+    """The chain ranking job: rank k chains, write the run folder, return (id, rank).
 
     ``listing`` is a catalogue of existing files (path column); the run fails,
     writing nothing, when it lists a file under ``<logical_out>/Iteration<T>/``.
@@ -96,7 +96,7 @@ def _default_out(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def chain_rank_run(spark: SparkSession, base_dir: str, k: int = 100, iterations: int = 10) -> DataFrame:
-    """The reference's local workload: k = 100, ten rounds, shuffle plan."""
+    """The local workload: k = 100, ten rounds, shuffle plan."""
     logical, physical = _default_out(spark, f"chain-k{k}-t{iterations}")
     return run_chain_rank(spark, k, iterations, physical, tables.rank_dumps(spark, base_dir, ("path",)), logical)
 
@@ -120,7 +120,7 @@ def run_chain_graph_write(spark: SparkSession, k: int, out: str, listing: DataFr
 
 
 def chain_graph_write(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
-    """The original generator for k = 100, written under a fresh folder."""
+    """The chain generator for k = 100, written under a fresh folder."""
     name = f"chain-k{k}"
     logical = fs.join(LINK_DUMP_ROOT, name)
     physical = fs.join(fs.fresh_folder(spark, "linkdumps"), name)
