@@ -384,3 +384,35 @@ SELECT make_timestamp(w_us) AS window_start, dst, count(*)::BIGINT AS links FROM
 WHERE epoch_us(ingested_at) <= w_us + 25 * 3600000000
 GROUP BY w_us, dst
 """
+
+
+def live_edges_before(instant: str) -> str:
+    """Live edges computed only from rows fetched before a UTC instant."""
+    rows = f"(SELECT * FROM web_links WHERE fetched_at < TIMESTAMPTZ '{instant} 00:00:00+00')"
+    return LIVE_EDGES.replace("FROM web_links", f"FROM {rows}").replace("JOIN web_links w", f"JOIN {rows} w")
+
+
+MONTHLY_SNAPSHOTS = ("2026-07-01", "2026-08-01", "2026-09-01")
+
+MONTHLY_LINK_RANK = "\nUNION ALL\n".join(
+    f"SELECT TIMESTAMP '{s} 00:00:00' AS snapshot, id AS page_id, rank FROM ("
+    + pagerank_sql(
+        f"SELECT src, dst FROM ({live_edges_before(s)})",
+        f"SELECT page_id AS id FROM web_pages WHERE discovered_at < TIMESTAMPTZ '{s} 00:00:00+00'",
+        10,
+    )
+    + ")"
+    for s in MONTHLY_SNAPSHOTS
+)
+
+# Breadth-first hops from the portal home page; the depth bound is far above
+# the graph's depth, and only the least hop count per page is kept.
+HOP_DISTANCE = f"""
+WITH RECURSIVE live AS ({LIVE_EDGES}),
+walk(id, hops) AS (
+    SELECT page_id, 0 FROM web_pages WHERE url = 'https://portal.example/'
+    UNION
+    SELECT l.dst, w.hops + 1 FROM walk w JOIN live l ON l.src = w.id WHERE w.hops < 64
+)
+SELECT id AS page_id, min(hops)::INTEGER AS hops FROM walk GROUP BY id
+"""
