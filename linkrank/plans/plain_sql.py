@@ -416,3 +416,41 @@ walk(id, hops) AS (
 )
 SELECT id AS page_id, min(hops)::INTEGER AS hops FROM walk GROUP BY id
 """
+
+
+def seeded_pagerank_sql(edges: str, pages: str, seeds: str, rounds: int, teleport: float = 0.15) -> str:
+    """Unrolled PageRank whose teleport and dangling mass go to seeds (id, p); rows with rank > 0."""
+    a = float(teleport)
+    parts = [
+        f"e AS ({edges})",
+        f"s AS ({seeds})",
+        "deg AS (SELECT src, count(*)::DOUBLE AS outdeg FROM e GROUP BY src)",
+        "w AS (SELECT e.src, e.dst, 1.0::DOUBLE / deg.outdeg AS w FROM e JOIN deg USING (src))",
+        f"allp AS (SELECT src AS id FROM e UNION SELECT dst FROM e UNION SELECT id FROM ({pages}) UNION SELECT id FROM s)",
+        "pg AS (SELECT allp.id, deg.outdeg IS NULL AS dangling, coalesce(s.p, 0.0) AS p FROM allp "
+        "LEFT JOIN deg ON deg.src = allp.id LEFT JOIN s ON s.id = allp.id)",
+        "r0 AS MATERIALIZED (SELECT id, dangling, p, p AS rank FROM pg)",
+    ]
+    for t in range(1, rounds + 1):
+        parts.append(f"d{t} AS MATERIALIZED (SELECT coalesce(sum(rank), 0.0)::DOUBLE AS d FROM r{t-1} WHERE dangling)")
+        parts.append(
+            f"m{t} AS MATERIALIZED (SELECT w.dst AS id, sum(r.rank * w.w) AS m FROM r{t-1} r JOIN w ON w.src = r.id GROUP BY w.dst)"
+        )
+        parts.append(
+            f"r{t} AS MATERIALIZED (SELECT pg.id, pg.dangling, pg.p, "
+            f"{1.0 - a}::DOUBLE * (coalesce(m{t}.m, 0.0) + d{t}.d * pg.p) + {a}::DOUBLE * pg.p AS rank "
+            f"FROM pg CROSS JOIN d{t} LEFT JOIN m{t} ON m{t}.id = pg.id)"
+        )
+    return "WITH " + ",\n".join(parts) + f"\nSELECT id, rank FROM r{rounds} WHERE rank > 0"
+
+
+TRUSTED_SEEDS = f"""
+SELECT page_id AS id, 1.0::DOUBLE / count(*) OVER () AS p
+FROM ({SPAM_LABEL_CURRENT}) WHERE NOT is_spam
+"""
+
+TRUST_RANK = (
+    "SELECT id AS page_id, rank AS trust FROM ("
+    + seeded_pagerank_sql(LIVE_PAIRS, CATALOG_PAGES, TRUSTED_SEEDS, 10)
+    + ")"
+)
