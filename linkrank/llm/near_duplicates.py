@@ -22,6 +22,8 @@ SHINGLE = 5
 #: Two documents are linked if 100 * shared shingles >= SIMILAR * all their shingles.
 SIMILAR = 75
 BINS, BANDS = 128, 32
+#: Counters that give shingles an order from rare to frequent; their number bounds what tasks hold.
+COUNTERS = 1 << 20
 
 
 def shingle_hashes(text: str | None) -> np.ndarray:
@@ -101,6 +103,61 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(found.select("a", "b", "left", "right").mapInArrow(similar, "a long, b long"), "similar")
 
 
+def _rare_pairs(open_: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different parts that share a rare shingle; none that is similar enough is missed.
+
+    Two sets that share three quarters of their union share one of the rarest
+    quarter (and one more) of either set, in any fixed order of all shingles.
+    ``open_`` has doc_id, n and part.
+    """
+    spark = docs.sparkSession
+    texts = stored(docs.select("doc_id", "text").join(open_, "doc_id"), "open-texts")
+    slot = lambda hashes: (hashes >> np.uint64(44)).astype(np.int64)
+
+    def counted(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(total, slot(shingle_hashes(text.as_py())), 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
+
+    counts = texts.select("text").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    order = np.zeros(COUNTERS, np.int64)
+    order[counts["slot"].to_numpy(np.int64)] = counts["n"]
+    held = spark.sparkContext.broadcast(order)
+
+    def rare(batches):
+        for batch in batches:
+            found, rows, places = [], [], []
+            for i, text in enumerate(batch.column("text")):
+                hashes = shingle_hashes(text.as_py())
+                often = held.value[slot(hashes)]
+                first = np.lexsort((hashes, often))[: len(hashes) - -(-SIMILAR * len(hashes) // 100) + 1]
+                place = np.flatnonzero(often[first] > 1)  # a shingle that occurs once is shared with none
+                first = first[place]
+                places.append(place)
+                found.append(hashes[first].view(np.int64))
+                rows.append(np.full(len(first), i))
+            rows = pa.array(np.concatenate(rows) if rows else [], pa.int64())
+            columns = [batch.column(c).take(rows) for c in ("doc_id", "n", "part")]
+            found, places = (pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (found, places))
+            yield pa.RecordBatch.from_arrays([found, places, *columns], ["shingle", "place", "doc_id", "n", "part"])
+
+    rows = stored(texts.mapInArrow(rare, "shingle long, place long, doc_id long, n long, part long"), "rare-shingles")
+    split = rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
+    rows = stored(rows.join(stored(split, "split-shingles"), "shingle", "left_semi"), "split-members")
+    other = rows.select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("part").alias("b_part"), F.col("place").alias("b_place"))
+    # After its first shared shingle, each set must still have as many as the two need to share.
+    enough = (100 + SIMILAR) * F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place")) >= SIMILAR * (F.col("n") + F.col("b_n"))
+    across = rows.join(other, "shingle").where((F.col("part") < F.col("b_part")) & enough)
+    return stored(across.select(F.col("doc_id").alias("a"), "b").distinct(), "pairs-across")
+
+
+def _near(a: str, b: str):
+    return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -111,8 +168,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal sets are one node from the start. In each band, documents are compared
     with the smallest id of their bucket. Where that leaves a bucket in several
-    components, its documents are compared across these, so no link that would
-    join two components is missed.
+    components, its documents are compared across these wherever they share a rare
+    shingle, so no link that would join two components is missed.
     """
     signed = stored(_signed(docs), "shingles")
     sets = signed.where("same is not null").groupBy("same").agg(F.min_by(F.struct("doc_id", "n", "bands"), "doc_id").alias("first"))
@@ -121,20 +178,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("size")).where("size > 1").select("band", "head"), "bands")
     members = stored(banded.join(shared, "band"), "band-members")
     heads = sets.select(F.col("doc_id").alias("head"), F.col("n").alias("head_n"))
-    near = lambda a, b: 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
     pairs = members.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"), "n").distinct()
-    pairs = stored(pairs, "pairs").join(heads, F.col("a") == F.col("head")).where(near(F.col("n"), F.col("head_n"))).select("a", "b")
+    pairs = stored(pairs, "pairs").join(heads, F.col("a") == F.col("head")).where(_near("n", "head_n")).select("a", "b")
     links = _confirmed(pairs, docs)
     parts = stored(component_ids(links), "parts")
 
     placed = members.join(parts, members.doc_id == parts.id, "left").select("band", "doc_id", "n", F.coalesce("component", "doc_id").alias("part"))
     placed = stored(placed, "band-parts")
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
-    open_ = stored(placed.join(stored(split, "open-bands"), "band", "left_semi"), "open-members")
-    other = open_.select("band", F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("part").alias("b_part"))
-    across = open_.join(other, "band").where((F.col("part") < F.col("b_part")) & near(F.col("n"), F.col("b_n")))
-    across = stored(across.select(F.col("doc_id").alias("a"), "b").distinct(), "pairs-across")
-    links = links.unionByName(_confirmed(across, docs))
+    open_ = placed.join(stored(split, "open-bands"), "band", "left_semi").select("doc_id", "n", "part").distinct()
+    links = links.unionByName(_confirmed(_rare_pairs(stored(open_, "open-members"), docs), docs))
     parts = stored(component_ids(links), "components")
 
     of_set = sets.join(parts, sets.doc_id == parts.id, "left").select("same", F.coalesce("component", "doc_id").alias("component"))
