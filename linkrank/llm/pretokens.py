@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -16,6 +16,9 @@ _PLAIN = re.compile(f"[{_LETTERS}0-9{_MARKS} \\n\\t\\r]*")
 _WITH_SPACE = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|\\s+(?!\\S)|\\s+")
 #: The split of lower-case vocabularies with word ends: white space is dropped.
 _WITHOUT_SPACE = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[{_MARKS}]+")
+_WORD = re.compile(r" ?(?:[A-Za-z]+|[0-9]+)")
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 _CACHED = 1 << 20
 
 
@@ -52,12 +55,15 @@ class PieceIds(dict):
         self.level = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def ids(self, piece: str) -> list[int]:
+        if _WORD.fullmatch(piece):
+            return [t.id for t in self.model.tokenize(piece.replace(" ", SPACE))]
         if not _plain(piece):
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
         return [t.id for t in self.model.tokenize(self.level.pre_tokenize_str(piece)[0][0])] if piece else []
 
     def __missing__(self, piece: str) -> bytes:
-        found = np.array(self.ids(piece), "<u4").tobytes()
+        ids = self.ids(piece)
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             if len(self) >= _CACHED:
                 self.clear()
