@@ -23,7 +23,7 @@ SHINGLE = 5
 SIMILAR = 75
 BINS, BANDS = 128, 32
 #: Counters that give shingles an order from rare to frequent; their number bounds what tasks hold.
-COUNTERS = 1 << 20
+COUNTER_BITS = 18
 
 
 def shingle_hashes(text: str | None) -> np.ndarray:
@@ -112,10 +112,10 @@ def _rare_pairs(open_: DataFrame, docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = stored(docs.select("doc_id", "text").join(open_, "doc_id"), "open-texts")
-    slot = lambda hashes: (hashes >> np.uint64(44)).astype(np.int64)
+    slot = lambda hashes: (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
     def counted(batches):
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for text in batch.column("text"):
                 np.add.at(total, slot(shingle_hashes(text.as_py())), 1)
@@ -123,7 +123,7 @@ def _rare_pairs(open_: DataFrame, docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
 
     counts = texts.select("text").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    order = np.zeros(COUNTERS, np.int64)
+    order = np.zeros(1 << COUNTER_BITS, np.int64)
     order[counts["slot"].to_numpy(np.int64)] = counts["n"]
     held = spark.sparkContext.broadcast(order)
 
