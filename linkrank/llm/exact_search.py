@@ -18,6 +18,8 @@ from linkrank.llm.vectors import QUERY_STEP, nearest, usable
 SEGMENTS = (4, 16)
 #: Queries that are worked on together.
 CHUNK = 64
+#: Marks pairs that are out, below every real key.
+NONE = -(1 << 62)
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -51,10 +53,10 @@ def search_block(x: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.nd
         columns = np.flatnonzero(alive.any(axis=0))
         scores = (part.astype(exact.dtype) @ exact[columns].T).astype(np.int64)
         # Scores and positions in one number: the largest come first, ties in the order of ids.
-        keys = np.where(alive[:, columns], scores * n - columns, np.iinfo(np.int64).min)
+        keys = np.where(alive[:, columns], scores * n - columns, NONE)
         if len(columns) > k:
             keys = -np.partition(-keys, k - 1, axis=1)[:, :k]
-        i, j = np.nonzero(keys != np.iinfo(np.int64).min)
+        i, j = np.nonzero(keys != NONE)
         keys = keys[i, j]
         found.append((at + i, -keys % n, -(-keys // n)))
     return tuple(np.concatenate(c) for c in zip(*found))

@@ -19,7 +19,7 @@ ALPHABET = 40
 #: The model is fitted on this many trusted documents at most, drawn by a hash of their ids.
 TRAINING_DOCUMENTS = 1_000_000
 #: Documents pass up to this quantile of the trusted documents of their language and length class, times the margin.
-QUANTILE, MARGIN = 0.995, 1.05
+QUANTILE, MARGIN = 0.995, 1.1
 #: Characters at which a new length class begins: long texts vary less in perplexity than short ones.
 LENGTHS = (500, 4000)
 #: Every text is scored with so many symbols of average trusted text added, so that a few odd words don't condemn a short one.
