@@ -19,7 +19,7 @@ _WITHOUT_SPACE = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[{_MARKS
 _WORD = re.compile(r" ?(?:[A-Za-z]+|[0-9]+)")
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
-_CACHED = 1 << 20
+_CACHED = 1 << 19
 
 
 def _plain(text: str) -> bool:
