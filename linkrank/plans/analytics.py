@@ -1,8 +1,7 @@
 """Graph analytics on the live crawl graph beyond plain PageRank.
 
 Topic-sensitive and trust ranking reuse the rank loop with a seed teleport
-vector. HITS, weakly connected components and hop distance are their own
-restartable loops: every round is written under the checkpoint folder and
+vector. HITS and hop distance are their own restartable loops: every round is written under the checkpoint folder and
 read back, which keeps each round's plan short and lets a stopped job go on.
 """
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
+from linkrank.operators.components import component_ids
 from linkrank.operators.rank import run_rank
 from linkrank.operators.rounds import RoundStore
 from linkrank.plans.crawl_graph import catalog_ids, live_edges
@@ -124,72 +124,12 @@ def hits_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, pages: DataFrame, state_dir=None) -> DataFrame:
-    """id, component (least id of its weak component) by alternating large-star and small-star.
-
-    The edge set shrinks toward stars around each component's least id in
-    O(log^2 n) rounds (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014), so long chains do not need one round per link. Each
-    step is a min aggregation per node and a join back; a node with many
-    neighbours is handled by partial aggregation and skew-join splitting.
-    """
+    """id, component (least id of its weak component) of every page."""
     key = fs.fingerprint("components", fs.frame_fingerprint(edges), fs.frame_fingerprint(pages))
     store = RoundStore(spark, key, state_dir)
     v = store.save_or_load("pages", lambda: pages.select("id").distinct())
-
-    def undirected(df):
-        return (
-            df.where(F.col("src") != F.col("dst"))
-            .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-            .distinct()
-        )
-
-    done = store.last_round()
-    if done:
-        cur = store.load(f"round-{done:05d}")
-        finished = store.finished(f"round-{done:05d}").get("stable", False)
-    else:
-        cur = store.save_or_load("round-00000", lambda: undirected(edges))
-        finished = False
-    t = done
-    while not finished:
-        t += 1
-        # Large star: every neighbour larger than u links to the least of u's closed neighbourhood.
-        sym = cur.select("u", "v").unionByName(cur.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        mins = sym.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (
-            sym.join(mins, "u")
-            .where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("a"), F.col("m").alias("b"))
-            .where(F.col("a") != F.col("b"))
-            .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-            .distinct()
-        )
-        large = store.save(f"round-{t:05d}-large", large)
-        # Small star: u and its smaller neighbours all link to the least of them.
-        mins2 = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            large.join(mins2, "u")
-            .select(F.explode(F.array(F.struct(F.col("v").alias("a"), F.col("m").alias("b")), F.struct(F.col("u").alias("a"), F.col("m").alias("b")))).alias("p"))
-            .where(F.col("p.a") != F.col("p.b"))
-            .select(F.greatest("p.a", "p.b").alias("u"), F.least("p.a", "p.b").alias("v"))
-            .distinct()
-        )
-        small = store.save(f"round-{t:05d}-small", small)
-        changed = (
-            small.exceptAll(cur).limit(1).count() + cur.exceptAll(small).limit(1).count()
-        )
-        fs.write_json(
-            spark,
-            store._marker(f"round-{t:05d}"),
-            {"path": store.finished(f"round-{t:05d}-small")["path"], "stable": changed == 0},
-        )
-        cur = small
-        finished = changed == 0
-    # At the fixed point every edge joins a node to its component's least id.
-    label = cur.groupBy("u").agg(F.min("v").alias("component"))
-    return v.join(label.withColumnRenamed("u", "id"), "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")
-    )
+    label = store.save_or_load("components", lambda: component_ids(edges.select("src", "dst")))
+    return v.join(label, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def weak_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -126,14 +128,31 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:20]
 
 
+def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
+    """Path, size and modification time of each file, sorted."""
+    jvm = spark.sparkContext._jvm
+    wanted = {str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toUri().getPath()) for f in files}
+    out = []
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
+        for status in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path):
+            name = str(status.getPath().toUri().getPath())
+            if name in wanted:
+                out.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return sorted(out)
+
+
 def frame_fingerprint(df: DataFrame) -> str:
-    """Identify a DataFrame by its plan and the files it reads.
+    """Identify what a DataFrame holds, alike in every session.
 
-    New data arrives in new files, so a changed input gives a new value and a
-    restarted job never resumes state built from other data.
+    It covers the plan without its running numbers, and the path, size and time
+    of each input file, so a table replaced in place gives a new value. Rows that
+    don't come from files are summed up by a hash of their contents.
     """
-    try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        files = []
-    return fingerprint(df.semanticHash(), *files)
+    plan = re.sub(r"#\d+L?|plan_id=\d+", "", df._jdf.queryExecution().analyzed().toString())
+    files = list(df.inputFiles())
+    parts = [plan, *file_versions(df.sparkSession, files)]
+    if not files or re.search(r"LocalRelation|LogicalRDD|ExternalRDD", plan):
+        rows = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        parts += list(rows)
+    return fingerprint(*parts)

@@ -270,23 +270,32 @@ def upsert_merge(spark: SparkSession, links: DataFrame, out: str, start: str = "
 
     Later rows are merged in ``batch_days`` slices of ingested_at, oldest
     first; each merge rewrites only the buckets its pairs fall into. The
-    result equals the live edges over all rows whatever the slicing.
+    result equals the live edges over all rows whatever the slicing. ``out``
+    remembers how far ingested_at has been merged, and the next run goes on from
+    there; merging a row twice changes nothing.
     """
     table = KeyedTable(spark, fs.join(out, "decisions"), ["src", "dst"], DECISIONS_SCHEMA, buckets)
-    begin = int(datetime.strptime(start, "%Y-%m-%d").replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+    marker = fs.join(out, "merged.json")
     micros = F.unix_micros("ingested_at")
     rows = links.select("src", "dst", "op", "fetched_at", "ingested_at")
-    table.upsert(batch_decisions(rows.where(micros < F.lit(begin))), merge_latest, 0)
     last = rows.agg(F.max(micros)).first()[0]
-    step = batch_days * 86_400_000_000
-    version = 1
-    lo = begin
-    while last is not None and lo <= last:
-        hi = lo + step
-        batch = rows.where((micros >= F.lit(lo)) & (micros < F.lit(hi)))
-        table.upsert(batch_decisions(batch), merge_latest, version)
-        version += 1
-        lo = hi
+    if last is None:
+        return live_from(table)
+
+    def merge(batch: DataFrame, upto: int) -> None:
+        table.upsert(batch_decisions(batch), merge_latest, table.manifest()["version"] + 1)
+        fs.write_json(spark, marker, {"upto": min(upto, last)})
+
+    done = fs.read_json(spark, marker)
+    if done is None:
+        begin = int(datetime.strptime(start, "%Y-%m-%d").replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+        merge(rows.where(micros < F.lit(begin)), begin)
+        done = {"upto": begin}
+    low = done["upto"]
+    while low <= last:
+        high = low + batch_days * 86_400_000_000
+        merge(rows.where((micros >= F.lit(low)) & (micros < F.lit(high))), high)
+        low = high
     return live_from(table)
 
 
