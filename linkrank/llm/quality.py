@@ -1,127 +1,259 @@
-"""Judge text quality by perplexity under an n-gram model of trusted text.
+"""Judge text quality by perplexity under a word model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over characters, so it
-needs no word list and serves all languages. Characters are folded to a small
-alphabet, which bounds the model's size however large the corpus is.
+An interpolated modified Kneser-Ney model of word pairs is fitted on trusted
+documents. Its table of pairs grows with them, so it is never held whole: the
+pairs of the documents are dealt to the shards of the table, looked up there,
+and summed per document. Trusted documents that the model has not seen set the
+highest perplexity that each language may have.
+
+A probability is a sum of logarithms: that of the word alone, what its context
+leaves to words it was not seen with, and the gain of the pair if it was seen.
+Only the gain needs the table of pairs.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from dataclasses import dataclass
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.common import stored, table
 
-ORDER = 4
-ALPHABET = 40
+#: Words with a number of their own. All others share number 0.
+VOCABULARY = 1 << 16
+LONGEST_WORD = 64
+#: So many of the most frequent pairs are held by every task; all others are joined.
+FREQUENT_PAIRS = 1 << 18
 #: The model is fitted on this many trusted documents at most, drawn by a hash of their ids.
 TRAINING_DOCUMENTS = 1_000_000
-#: Documents pass up to this quantile of the trusted documents of their language and length class, times the margin.
-QUANTILE, MARGIN = 0.995, 1.1
-#: Characters at which a new length class begins: long texts vary less in perplexity than short ones.
-LENGTHS = (500, 4000)
-#: Every text is scored with so many symbols of average trusted text added, so that a few odd words don't condemn a short one.
+#: One in so many trusted documents is kept from the model, to set the thresholds.
+HELD_OUT = 5
+#: Documents pass up to this quantile of the held-out ones of their language, times the margin.
+QUANTILE, MARGIN = 0.995, 1.3
+#: Every text is scored with so many words of average trusted text added, so that a few odd words don't condemn a short one.
 ADDED = 60
+SHARDS = 32
+#: Documents whose pairs one task of a shard looks up, about.
+DOCUMENTS_PER_TASK = 1_000_000
+
+
+@dataclass
+class WordModel:
+    """What every task holds of the model; its size is bounded by the constants above."""
+
+    numbers: dict[str, int]
+    alone: np.ndarray  # log2 probability of a word whatever stands before it
+    left: np.ndarray  # log2 share that a context leaves to words it was not seen with
+    pairs: np.ndarray  # the most frequent pairs, sorted, and their gains
+    gains: np.ndarray
+
+    def read(self, text: str | None) -> np.ndarray:
+        """The numbers of a text's words."""
+        return _read(text, self.numbers)
 
 
-def _symbols() -> np.ndarray:
-    """The symbol of every UTF-8 byte: letters each their own, all else in groups."""
-    groups = np.full(256, 33, np.int64)  # other marks
-    groups[:32] = 26
-    groups[ord(" ")] = 27
-    groups[ord("0") : ord("9") + 1] = 28
-    groups[ord("A") : ord("Z") + 1] = 29
-    groups[ord("a") : ord("z") + 1] = np.arange(26)
-    for symbol, marks in ((30, ".?!"), (31, ",;:"), (32, "'\"()-")):
-        groups[[ord(m) for m in marks]] = symbol
-    groups[0x80:0xC0] = 34 + np.arange(64) % 5
-    groups[0xC0:] = 39
-    return groups
-
-
-SYMBOLS = _symbols()
-
-
-def codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all n-grams of a batch of texts, and where those of each text end."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]] if len(texts) else np.empty(0, np.uint8)
-    ends = ends - ends[0]
-    symbols = SYMBOLS.astype(np.int32)[data]
-    n = max(0, len(symbols) - ORDER + 1)
-    grams = np.zeros(n, np.int32)
-    for i in range(ORDER):
-        grams *= ALPHABET
-        grams += symbols[i : i + n]
-    starts, stops = ends[:-1], np.maximum(ends[1:] - ORDER + 1, ends[:-1])
-    inside = np.zeros(n + 1, np.int8)  # n-grams that cross into the next text don't count
-    some = stops > starts
-    np.add.at(inside, starts[some], 1)
-    np.add.at(inside, stops[some], -1)
-    return grams[np.cumsum(inside[:-1]) > 0], np.cumsum(stops - starts)
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """code and n of every n-gram of the longest order in the texts."""
+def _read(text: str | None, numbers: dict[str, int]) -> np.ndarray:
+    words = (text or "").split()
+    return np.fromiter(map(numbers.get, words, repeat(0)), np.uint32, len(words))
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return (words[:-1] << np.uint32(16)) | words[1:]
+
+
+def discounts(seen: np.ndarray) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2, and 3 or more, from how many counts are 1, 2, 3 and 4.
+
+    Half is taken off where small tables lack some of these.
+    """
+    off = [0.0]
+    for i in (1, 2, 3):
+        known = seen[0] and seen[i - 1] and seen[i]
+        taken = i - (i + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[i] / seen[i - 1] if known else i / 2
+        off.append(float(np.clip(taken, 0.1, i - 0.1)))
+    return np.array(off)
+
+
+def lookup(pairs: np.ndarray, gains: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the asked pairs are in the sorted ones, and the gains of these."""
+    if not len(pairs):
+        return np.zeros(len(asked), bool), np.empty(0, np.float32)
+    at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
+    there = pairs[at] == asked
+    return there, gains[at[there]]
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """word and n of every word of the texts."""
 
     def counted(batches):
         for batch in batches:
-            found, n = np.unique(codes(batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
+            seen = Counter()
+            for text in batch.column("text"):
+                seen.update((text.as_py() or "").split())
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    return docs.select("text").mapInArrow(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: DataFrame) -> tuple[np.ndarray, float]:
-    """Log2 probability of the last symbol of every possible n-gram, and its mean over the counted ones.
+def count_pairs(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """pair and n of every pair of neighbouring words of the texts."""
+    held = docs.sparkSession.sparkContext.broadcast(numbers)
 
-    Lower orders count in how many contexts an n-gram occurs. Discounts come from
-    the numbers of n-grams seen once, twice, and so on; what they free goes to the
-    next lower order. Each order's counts meet the sums of their contexts in a join.
+    def counted(batches):
+        for batch in batches:
+            found = [_pairs(_read(text.as_py(), held.value)) for text in batch.column("text")]
+            found, n = np.unique(np.concatenate([np.empty(0, np.uint32), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
+
+    return docs.select("text").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
+    """The model of the texts, and the gains of all their pairs (pair, n, gain).
+
+    Texts without any pair give a model in which all words are equally likely.
     """
-    orders = {ORDER: counts}
-    for order in range(ORDER - 1, 0, -1):
-        longer = orders[order + 1].withColumn("code", F.col("code") % ALPHABET**order)
-        orders[order] = stored(longer.groupBy("code").agg(F.count("*").alias("n")), f"ngrams-{order}")
-    lower = np.full(ALPHABET, 1 / ALPHABET)
-    for order in range(1, ORDER + 1):
-        grams = orders[order].withColumn("context", F.floor(F.col("code") / ALPHABET)).withColumn("kind", F.least("n", F.lit(3)))
-        seen = {r.n: r.k for r in grams.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-        n1, n2, n3, n4 = (seen.get(i, 0) for i in (1, 2, 3, 4))
-        share = n1 / (n1 + 2 * n2) if n1 else 0.0
-        off = [i - (i + 1) * share * b / a if a else 0.0 for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        off = [float(min(max(x, 0.0), i)) for i, x in zip((1, 2, 3), off)]
-        discount = F.element_at(F.array(*map(F.lit, off)), F.col("kind").cast("int"))
-        grams = grams.withColumn("discount", discount)
-        sums = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-        parts = grams.join(sums, "context").select("code", "context", "n", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"), (F.col("freed") / F.col("total")).alias("share"))
-        # At most ALPHABET ** ORDER rows: the model's size doesn't follow the corpus.
-        parts = parts.toPandas()
-        weight = np.ones(ALPHABET ** (order - 1))
-        weight[parts["context"]] = parts["share"]
-        model = weight[:, None] * np.tile(lower.reshape(-1, ALPHABET), (ALPHABET if order > 1 else 1, 1))
-        model = model.reshape(-1)
-        model[parts["code"]] += parts["own"]
-        lower = model
-    model = np.log2(np.maximum(lower, 1e-12)).astype(np.float32)
-    return model, float(np.average(model[parts["code"]], weights=parts["n"])) if len(parts) else 0.0
-
-
-def perplexity(spark: SparkSession, model: np.ndarray, mean: float):
-    """A column function: the perplexity per character of a text; null for texts shorter than an n-gram."""
-    held = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        grams, ends = codes(texts)
-        sums = np.concatenate([[0.0], np.cumsum(held.value[grams], dtype=np.float64)])[np.concatenate([[0], ends])]
-        n = np.diff(ends, prepend=0)
-        return pa.array(np.exp2(-(np.diff(sums) + ADDED * mean) / (n + ADDED)), mask=n == 0)
-
-    return score
+    words = stored(count_words(docs), "words")
+    top = words.where(F.length("word") <= LONGEST_WORD).orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect()
+    numbers = {r.word: i for i, r in enumerate(top, 1)}
+    others = max(1, words.count() - len(numbers))
+    pairs = stored(count_pairs(docs, numbers), "word-pairs")
+
+    # One row for each word of the vocabulary at most.
+    kind = F.least("n", F.lit(3))
+    before = pairs.groupBy(F.shiftright("pair", 16).alias("word")).agg(F.sum("n").alias("n"), *[F.count_if(kind == i).alias(f"n{i}") for i in (1, 2, 3)]).toPandas()
+    after = pairs.groupBy(F.col("pair").bitwiseAND(0xFFFF).alias("word")).agg(F.count("*").alias("n")).toPandas()
+    seen = {r.n: r.k for r in pairs.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
+
+    # Words alone count by the number of words they follow.
+    follows = np.zeros(len(numbers) + 1)
+    follows[after["word"]] = after["n"]
+    off = discounts(np.array([(follows == i).sum() for i in (1, 2, 3, 4)]))
+    taken = off[np.minimum(follows, 3).astype(int)]
+    alone = (follows - taken + taken.sum() / len(follows)) / follows.sum() if len(after) else np.full(len(follows), 1 / len(follows))
+
+    off = discounts(np.array([seen.get(i, 0) for i in (1, 2, 3, 4)]))
+    freed, left = np.ones(len(follows)), np.zeros(len(follows))
+    freed[before["word"]] = before[["n1", "n2", "n3"]].to_numpy(float) @ off[1:]
+    left[before["word"]] = np.log2(freed[before["word"]] / before["n"].to_numpy(float))
+    shares = docs.sparkSession.sparkContext.broadcast((freed, alone, off))
+
+    def gained(batches):
+        freed, alone, off = shares.value
+        for batch in batches:
+            pair, n = (batch.column(c).to_numpy() for c in ("pair", "n"))
+            gain = np.log2(1 + (n - off[np.minimum(n, 3)]) / (freed[pair >> 16] * alone[pair & 0xFFFF]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gain.astype(np.float32))], ["pair", "n", "gain"])
+
+    gains = pairs.select("pair", "n").mapInArrow(gained, "pair long, n long, gain float")
+    frequent = gains.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
+    own = np.log2(alone)
+    own[0] -= np.log2(others)  # one of all the words that share the number
+    return WordModel(numbers, own, left, frequent["pair"].to_numpy(np.uint32), frequent["gain"].to_numpy(np.float32)), gains
+
+
+def _shard(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16) % np.uint16(SHARDS)
+
+
+_ROWS = "name long, sums binary, doc_id array<long>, lang array<string>, words array<long>, bits array<double>"
+_TYPES = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.float64())]
+
+
+def _batch(rows: list[tuple], types: list, schema: str) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [x.split()[0] for x in schema.split(", ")])
+
+
+def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
+    """doc_id, lang, words and bits (negative log2 probability) of every row of ``docs``.
+
+    Null and empty texts have no words and 0 bits. Documents are read in batches.
+    A batch sends each shard the pairs to look up there; the shard returns one sum
+    for each document of the batch.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    copies = 1 + docs.count() // DOCUMENTS_PER_TASK
+    sent = "part int, kind int, pairs binary, places binary, " + _ROWS
+    sent_types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), *_TYPES]
+
+    def dealt(batches):
+        model, at = held.value, TaskContext.get().partitionId() << 32
+        for name, batch in enumerate(batches, at):
+            read = [model.read(text.as_py()) for text in batch.column("text")]
+            sizes = np.array([len(x) for x in read], np.int64)
+            words = np.concatenate([np.empty(0, np.uint32), *read])
+            place = np.repeat(np.arange(len(read)), sizes)
+            inside = place[:-1] == place[1:]
+            pairs, where = _pairs(words)[inside], place[:-1][inside]
+            bits = -np.bincount(place, model.alone[words], len(read)) - np.bincount(where, model.left[pairs >> np.uint32(16)], len(read))
+            known, gain = lookup(model.pairs, model.gains, pairs)
+            bits -= np.bincount(where[known], gain, len(read))
+            base = (name, None, batch.column("doc_id").to_pylist(), batch.column("lang").to_pylist(), sizes, bits)
+            copy = name % copies
+            rows = [(copy, 1, None, None, *base)]
+            pairs, where = pairs[~known], where[~known]
+            shard = _shard(pairs)
+            order = np.argsort(shard, kind="stable")
+            ends = np.cumsum(np.bincount(shard, minlength=SHARDS))
+            for i, part in enumerate(np.split(order, ends[:-1])):
+                if len(part):
+                    # Steps from document to document are small numbers, which compress well.
+                    steps = np.diff(where[part], prepend=0).astype(np.uint32)
+                    rows.append((i * copies + copy, 1, pairs[part].tobytes(), steps.tobytes(), name, None, None, None, None, None))
+            yield _batch(rows, sent_types, sent)
+
+    def tabled(batches):
+        for batch in batches:
+            pairs = batch.column("pair").to_numpy().astype(np.uint32)
+            gain, shard = batch.column("gain").to_numpy(), _shard(pairs)
+            rows = []
+            for i in np.unique(shard).tolist():
+                part = shard == i
+                rows += [(i * copies + c, 0, pairs[part].tobytes(), gain[part].tobytes(), *[None] * 6) for c in range(copies)]
+            yield _batch(rows, sent_types, sent)
+
+    def looked_up(batches):
+        part, parts, pairs, gains = None, [], None, None
+        for batch in batches:
+            rows = []
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[0] != part:
+                    part, parts, pairs = row[0], [], None
+                if row[1] == 0:
+                    parts.append(row[2:4])
+                elif row[2] is None:
+                    rows.append(row[4:])
+                else:
+                    if pairs is None:
+                        pairs, gains = (np.frombuffer(b"".join(x[i] for x in parts), t) for i, t in enumerate((np.uint32, np.float32)))
+                        order = np.argsort(pairs)
+                        pairs, gains, parts = pairs[order], gains[order], []
+                    known, gain = lookup(pairs, gains, np.frombuffer(row[2], np.uint32))
+                    sums = np.bincount(np.cumsum(np.frombuffer(row[3], np.uint32))[known], gain)
+                    rows.append((row[4], sums.astype(np.float32).tobytes(), None, None, None, None))
+            yield _batch(rows, _TYPES, _ROWS)
+
+    def summed(part: pa.Table) -> pa.Table:
+        sums = part.column("sums").to_pylist()
+        base = part.slice(sums.index(None), 1)
+        doc_id, lang, words, bits = (base.column(c).combine_chunks().flatten() for c in ("doc_id", "lang", "words", "bits"))
+        bits = bits.to_numpy(zero_copy_only=False).copy()
+        for x in sums:
+            gain = np.frombuffer(x or b"", np.float32)
+            bits[: len(gain)] -= gain
+        return pa.table({"doc_id": doc_id, "lang": lang, "words": words, "bits": bits})
+
+    asked = docs.select("doc_id", "lang", "text").mapInArrow(dealt, sent).unionByName(gains.select("pair", "gain").mapInArrow(tabled, sent))
+    found = asked.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(looked_up, _ROWS)
+    return found.groupBy("name").applyInArrow(summed, "doc_id long, lang string, words long, bits double")
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -130,39 +262,38 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with perplexity, threshold and kept added as _perplexity, _threshold and _kept.
+    """doc_id, lang, perplexity (per word), threshold and kept of every row of ``docs``.
 
-    A document is rejected if its perplexity passes the threshold of its language
-    and length class. Where no document is trusted, the highest threshold counts.
-    Texts too short to judge are kept, and so is everything if nothing is trusted.
+    A document is rejected if its perplexity passes the threshold of its language;
+    where no document of a language is trusted, the highest threshold counts.
+    Texts without words have no perplexity and are kept, and so is everything if
+    nothing is trusted.
     """
-    spark = docs.sparkSession
-    trusted = trusted_ids(labels)
-    count = trusted.count()
-    share = min(1.0, TRAINING_DOCUMENTS / max(count, 1))
-    sample = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    texts = docs.select("doc_id", "text", "lang")
-    counts = stored(count_ngrams(texts.join(F.broadcast(sample), "doc_id", "left_semi")), "ngrams")
-    score = perplexity(spark, *kneser_ney(counts))
-    length = F.coalesce(F.length("text"), F.lit(0))
-    length_class = sum((length >= n).cast("int") for n in LENGTHS)
-    good = texts.select("doc_id", "lang", length_class.alias("_class"), score("text").alias("perplexity")).join(trusted, "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN
-    # One row per language and length class.
-    limits = stored(good.groupBy(F.col("lang").alias("_lang"), "_class").agg(limit.alias("_threshold")), "limits")
-    overall = limits.agg(F.max("_threshold")).first()[0]
-    out = docs.withColumns({"_perplexity": score("text"), "_of": length_class})
-    out = out.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("_of") == F.col("_class")), "left").drop("_lang", "_class", "_of")
-    out = out.withColumn("_threshold", F.coalesce("_threshold", F.lit(overall).cast("double")))
-    return out.withColumn("_kept", F.coalesce(F.col("_perplexity") <= F.col("_threshold"), F.lit(True)))
+    trusted = stored(trusted_ids(labels), "trusted")
+    share = min(1.0, TRAINING_DOCUMENTS / max(trusted.count(), 1))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT << 20))
+    held_out = draw < (1 << 20)
+    fitted = trusted.where(~held_out & (draw < (1 << 20) + int(share * ((HELD_OUT - 1) << 20))))
+    # At most TRAINING_DOCUMENTS ids.
+    model, gains = fit(docs.select("doc_id", "text").join(F.broadcast(fitted), "doc_id", "left_semi"))
+    scores = stored(text_bits(docs, model, gains), "text-bits")
+    good = scores.where("words > 0").join(trusted.where(held_out), "doc_id", "left_semi")
+    mean = good.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0
+    perplexity = F.when(F.col("words") > 0, F.pow(F.lit(2.0), (F.col("bits") + ADDED * mean) / (F.col("words") + ADDED)))
+    limit = F.percentile_approx(perplexity, QUANTILE, 10_000) * MARGIN
+    limits = stored(good.groupBy(F.col("lang").alias("of")).agg(limit.alias("threshold")), "limits")
+    overall = F.lit(limits.agg(F.max("threshold")).first()[0]).cast("double")
+    found = scores.withColumn("perplexity", perplexity).join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
+    found = found.select("doc_id", "lang", "perplexity", F.coalesce("threshold", overall).alias("threshold"))
+    return found.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns."""
-    return judged(docs, labels).where("_kept").select(*docs.columns)
+    """The documents that pass, with their columns. Rows that share a doc_id pass together if one does."""
+    rejected = judged(docs, labels).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
+    return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document and whether it passes the threshold of its language."""
-    found = judged(table(spark, base_dir, "documents").select("doc_id", "lang", "text"), table(spark, base_dir, "labels"))
-    return found.select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_threshold").alias("threshold"), F.col("_kept").alias("kept"))
+    return judged(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))

@@ -192,17 +192,28 @@ def test_quality_model(spark, data_dir, docs, empty):
     tables = [spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels")]
     held_out = "pmod(xxhash64(doc_id), 4) = 0"
     judged = quality.judged(tables[0], tables[1].where(f"not {held_out}")).join(tables[1].where(held_out), "doc_id")
-    rows = judged.select("quality", "toxic", "_kept").collect()
-    clean, junk = ([r._kept for r in rows if r.quality == q and not r.toxic] for q in (1, 0))
+    rows = judged.select("quality", "toxic", "kept").collect()
+    clean, junk = ([r.kept for r in rows if r.quality == q and not r.toxic] for q in (1, 0))
     assert np.mean(clean) >= 0.97 and np.mean(junk) <= 0.3
     none = tables[1].limit(0)
     assert quality.good_documents(docs, none).count() == len(TEXTS)
     assert quality.good_documents(empty, tables[1]).count() == 0
 
 
-def test_quality_probabilities_sum_to_one(docs):
-    model, mean = quality.kneser_ney(quality.count_ngrams(docs))
-    assert np.allclose(np.exp2(model.astype(float)).reshape(-1, quality.ALPHABET).sum(axis=1), 1, atol=1e-4) and mean < 0
+def test_quality_scores_by_probabilities_that_sum_to_one(docs, monkeypatch):
+    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 50)  # all other pairs are looked up in the shards
+    model, gains = quality.fit(docs)
+    size, gain = len(model.numbers) + 1, {r.pair: r.gain for r in gains.collect()}
+    assert len(model.pairs) == 50 < len(gain)
+    for before in range(0, size, 40):
+        logs = [model.alone[w] + model.left[before] + gain.get(before << 16 | w, 0) for w in range(size)]
+        assert np.exp2(logs).sum() == pytest.approx(1, abs=1e-4)
+    found = {r.doc_id: r for r in quality.text_bits(docs, model, gains).collect()}
+    assert len(found) == len(TEXTS)
+    for i, text in enumerate(TEXTS):
+        words = [model.numbers.get(w, 0) for w in (text or "").split()]
+        bits = -sum(model.alone[w] for w in words) - sum(model.left[a] + gain.get(a << 16 | b, 0) for a, b in zip(words, words[1:]))
+        assert found[i].words == len(words) and found[i].bits == pytest.approx(bits, rel=1e-4, abs=1e-3)
 
 
 def test_hashes_tell_texts_apart():
