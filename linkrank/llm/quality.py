@@ -115,14 +115,23 @@ def count_pairs(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of the largest n, ``most`` at most. Rows of about the same n are in or out together."""
+    level = F.floor(8 * F.log2("n"))
+    # A few hundred rows, whereas sorting with a limit would send the driver that many rows of every task.
+    sizes = sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("k")).collect(), key=lambda r: -r.level)
+    fit_in = np.cumsum([r.k for r in sizes]) <= most
+    return counts.where(level >= sizes[fit_in.sum() - 1].level if fit_in.any() else F.lit(False))
+
+
 def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
     """The model of the texts, and the gains of all their pairs (pair, n, gain).
 
     Texts without any pair give a model in which all words are equally likely.
     """
     words = stored(count_words(docs), "words")
-    top = words.where(F.length("word") <= LONGEST_WORD).orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect()
-    numbers = {r.word: i for i, r in enumerate(top, 1)}
+    top = most_frequent(words.where(F.length("word") <= LONGEST_WORD), VOCABULARY - 1).select("word").collect()
+    numbers = {word: i for i, word in enumerate(sorted(r.word for r in top), 1)}
     others = max(1, words.count() - len(numbers))
     pairs = stored(count_pairs(docs, numbers), "word-pairs")
 
@@ -153,7 +162,7 @@ def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gain.astype(np.float32))], ["pair", "n", "gain"])
 
     gains = pairs.select("pair", "n").mapInArrow(gained, "pair long, n long, gain float")
-    frequent = gains.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toPandas().sort_values("pair")
+    frequent = most_frequent(pairs, FREQUENT_PAIRS).select("pair", "n").mapInArrow(gained, "pair long, n long, gain float").toPandas().sort_values("pair")
     own = np.log2(alone)
     own[0] -= np.log2(others)  # one of all the words that share the number
     return WordModel(numbers, own, left, frequent["pair"].to_numpy(np.uint32), frequent["gain"].to_numpy(np.float32)), gains

@@ -201,10 +201,10 @@ def test_quality_model(spark, data_dir, docs, empty):
 
 
 def test_quality_scores_by_probabilities_that_sum_to_one(docs, monkeypatch):
-    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 50)  # all other pairs are looked up in the shards
+    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 1500)  # all other pairs are looked up in the shards
     model, gains = quality.fit(docs)
     size, gain = len(model.numbers) + 1, {r.pair: r.gain for r in gains.collect()}
-    assert len(model.pairs) == 50 < len(gain)
+    assert 0 < len(model.pairs) <= 1500 < len(gain)
     for before in range(0, size, 40):
         logs = [model.alone[w] + model.left[before] + gain.get(before << 16 | w, 0) for w in range(size)]
         assert np.exp2(logs).sum() == pytest.approx(1, abs=1e-4)
