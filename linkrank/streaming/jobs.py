@@ -69,7 +69,8 @@ def ingest_link_log(spark: SparkSession, stream: DataFrame, out: str) -> DataFra
         good = _day(batch.where(L.usable())).dropDuplicates(["link_id"])
         bad = batch.where(~L.usable() | L.usable().isNull()).dropDuplicates(["link_id"])
         if fs.list_names(spark, log_path):
-            known = spark.read.schema(LOG_SCHEMA).parquet(log_path).select("day", "link_id")
+            days = [r.day for r in good.select("day").distinct().collect()]
+            known = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("day").isin(days)).select("day", "link_id")
             good = good.join(known, ["day", "link_id"], "left_anti")
         good.write.mode("append").partitionBy("day").parquet(log_path)
         if fs.list_names(spark, quarantine_path):
