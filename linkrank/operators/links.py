@@ -8,7 +8,7 @@ input partition across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPS = ("add", "del")
@@ -47,25 +47,38 @@ def current_links(links: DataFrame) -> DataFrame:
     return link_decisions(links).where(~F.col("removed")).select("src", "dst", "last_seen")
 
 
-def merge_decisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two decision tables (src, dst, last_seen, removed) by the same rule."""
-    both = stored.select("src", "dst", "last_seen", "removed").unionByName(
-        batch.select("src", "dst", "last_seen", "removed")
-    )
-    merged = both.groupBy("src", "dst").agg(
-        F.max(F.struct(F.col("last_seen"), F.col("removed"))).alias("d")
-    )
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """One decision per pair, by the same rule, from rows of src, dst, last_seen, removed."""
+    merged = decisions.groupBy("src", "dst").agg(F.max(F.struct("last_seen", "removed")).alias("d"))
     return merged.select("src", "dst", F.col("d.last_seen").alias("last_seen"), F.col("d.removed").alias("removed"))
 
 
+def merge_decisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Combine two decision tables."""
+    return latest_decisions(stored.unionByName(batch))
+
+
+def link_spells(links: DataFrame) -> DataFrame:
+    """src, dst, valid_from, valid_to of every time span in which a pair was live.
+
+    All rows of a pair at one instant decide together, and a removal wins. A spell
+    begins with the first 'add' while the pair isn't live and ends with the next
+    'del'; valid_to is null while it lasts.
+    """
+    decided = links.where(usable()).groupBy("src", "dst", "fetched_at").agg(F.bool_or(F.col("op") == "del").alias("off"))
+    in_time = Window.partitionBy("src", "dst").orderBy("fetched_at")
+    turns = decided.withColumn("was_off", F.lag("off", 1, True).over(in_time)).where("off <> was_off")
+    spells = turns.select("src", "dst", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"), "off")
+    return spells.where("not off").drop("off")
+
+
 def validate_links(links: DataFrame) -> DataFrame:
     """Tag every link row with the first reason that applies.
 
     ``null_endpoint``, then ``bad_op``, then ``repeated_delivery`` for every
     copy of a link_id but one, else ``accepted``. Copies of one link_id are
     identical, so which copy is kept does not matter; the one with the least
-    row id is. The join on link_id is left to adaptive execution, which splits
-    a link_id repeated very often into several tasks.
+    row id is.
     """
     tagged = links.withColumn("_row", F.monotonically_increasing_id())
     first = tagged.groupBy("link_id").agg(F.min("_row").alias("_first"))

@@ -50,69 +50,49 @@ EDGE_ROW_BYTES = 48
 @dataclass
 class RankResult:
     ranks: DataFrame
-    trace: DataFrame | None
     rounds: int
     store: RoundStore
+    first: DataFrame
+    copies: int
+    grouped: bool
+
+    @property
+    def trace(self) -> DataFrame | None:
+        """iteration and dangling_mass of every round, from the stored rounds; None for ranks by group."""
+        return None if self.grouped else _trace(self.store, self.first, self.rounds, self.copies)
 
 
 def _ids(df: DataFrame, col: str) -> DataFrame:
     return df.select(F.col(col).alias("id"))
 
 
-def _prepare(edges, pages, groups, edge_groups, sink_id, salt_cap):
-    """Weighted edges and the per-page (leak, salts) table, computed once."""
-    eg = list(edge_groups)
+def _links(edges: DataFrame, eg: list, sink_id) -> DataFrame:
+    """Edges with known ends that don't leave the sink; _sink marks those into it."""
     e = edges.select(*eg, "src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    if sink_id is not None:
-        e = e.where(F.col("src") != F.lit(sink_id))
-        to_sink = F.col("dst") == F.lit(sink_id)
-    else:
-        to_sink = F.lit(False)
-    e = e.withColumn("_sink", to_sink)
-    out = e.groupBy(*eg, "src").agg(
-        F.count(F.lit(1)).alias("outdeg"),
-        F.sum(F.col("_sink").cast("long")).alias("sinkdeg"),
-    )
-    # Page table: endpoints plus explicit pages, never the sink.
-    ends = e.where(~F.col("_sink")).select(*eg, F.col("dst").alias("id")).unionByName(
-        e.select(*eg, F.col("src").alias("id"))
-    )
+    if sink_id is None:
+        return e.withColumn("_sink", F.lit(False))
+    return e.where(F.col("src") != F.lit(sink_id)).withColumn("_sink", F.col("dst") == F.lit(sink_id))
+
+
+def _page_table(e: DataFrame, pages: DataFrame | None, eg: list, sink_id, salt_cap: int) -> DataFrame:
+    """leak, nsalt and outdeg of every page: endpoints plus explicit pages, never the sink."""
+    out = e.groupBy(*eg, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("outdeg"), F.count_if("_sink").alias("sinkdeg"))
+    ends = e.where(~F.col("_sink")).select(*eg, F.col("dst").alias("id")).unionByName(e.select(*eg, F.col("src").alias("id")))
     if pages is not None:
         ends = ends.unionByName(pages.select(*eg, "id").where(F.col("id").isNotNull()))
     if sink_id is not None:
         ends = ends.where(F.col("id") != F.lit(sink_id))
-    ids = ends.groupBy(*eg, "id").agg(F.lit(1).alias("_one")).drop("_one")
-    deg = ids.join(out.withColumnRenamed("src", "id"), [*eg, "id"], "left").select(
-        *eg,
-        "id",
-        F.when(F.col("outdeg").isNull(), F.lit(1.0))
-        .otherwise(F.col("sinkdeg") / F.col("outdeg"))
-        .alias("leak"),
-        F.greatest(
-            F.lit(1), F.ceil((F.coalesce(F.col("outdeg"), F.lit(0)) - F.coalesce(F.col("sinkdeg"), F.lit(0))) / F.lit(salt_cap))
-        )
-        .cast("int")
-        .alias("nsalt"),
-    )
+    leak = F.when(F.col("outdeg").isNull(), F.lit(1.0)).otherwise(F.col("sinkdeg") / F.col("outdeg"))
+    nsalt = F.greatest(F.lit(1), F.coalesce(F.ceil((F.col("outdeg") - F.col("sinkdeg")) / F.lit(salt_cap)), F.lit(0)))
+    return ends.distinct().join(out, [*eg, "id"], "left").select(*eg, "id", leak.alias("leak"), nsalt.cast("int").alias("nsalt"), "outdeg")
+
+
+def _weighted(e: DataFrame, deg: DataFrame, eg: list) -> DataFrame:
+    """src, salt, dst and w (share of the source's rank) of every distinct edge between pages."""
     real = e.where(~F.col("_sink")).groupBy(*eg, "src", "dst").agg(F.count(F.lit(1)).alias("rows"))
-    weighted = real.join(out, [*eg, "src"]).select(
-        *eg, "src", "dst", (F.col("rows") / F.col("outdeg")).alias("w"),
-        (F.col("outdeg") - F.col("sinkdeg")).alias("_real"),
-    )
-    dst_info = deg.select(*eg, F.col("id").alias("dst"), F.col("leak").alias("dst_leak"), F.col("nsalt").alias("dst_nsalt"))
-    weighted = weighted.join(dst_info, [*eg, "dst"], "left").select(
-        *eg,
-        "src",
-        F.when(F.col("_real") > F.lit(salt_cap), F.pmod(F.xxhash64("dst"), F.ceil(F.col("_real") / F.lit(salt_cap))))
-        .otherwise(F.lit(0))
-        .cast("int")
-        .alias("salt"),
-        "dst",
-        "w",
-        "dst_leak",
-        "dst_nsalt",
-    )
-    return weighted, deg
+    salt = F.when(F.col("nsalt") > 1, F.pmod(F.xxhash64("dst"), F.col("nsalt"))).otherwise(F.lit(0)).cast("int")
+    of_source = deg.select(*eg, F.col("id").alias("src"), "outdeg", "nsalt")
+    return real.join(of_source, [*eg, "src"]).select(*eg, "src", salt.alias("salt"), "dst", (F.col("rows") / F.col("outdeg")).alias("w"))
 
 
 def run_rank(
@@ -133,6 +113,7 @@ def run_rank(
     job: str = "rank",
     state_dir: str | None = None,
     run_key: str | None = None,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> RankResult:
     """Run PageRank rounds; see the module docstring for the rule and the plan.
 
@@ -146,6 +127,8 @@ def run_rank(
         scale by it); used by the one-chain shortcut.
     tolerance: when set, stop once the L1 change of a round is below it;
         ``iterations`` is then the round limit.
+    broadcast_max_bytes: the broadcast strategy uses the shuffle plan for edge
+        tables above this size; the ranks are the same.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
@@ -170,9 +153,9 @@ def run_rank(
         # The input edges (often an aggregation over a large log) are computed
         # once and read back; the page and edge tables both derive from them.
         src_edges = store.save_or_load("input", lambda: edges.select(*edge_groups, "src", "dst"))
-        w_df, d_df = _prepare(src_edges, pages, groups, edge_groups, sink_id, salt_cap)
-        deg = store.save("pages", d_df)
-        weighted = store.save("edges", w_df)
+        links = _links(src_edges, edge_groups, sink_id)
+        deg = store.save("pages", _page_table(links, pages, edge_groups, sink_id, salt_cap))
+        weighted = store.save("edges", _weighted(links, deg, edge_groups))
 
     # Teleport vector T(groups..., id, p, leak, nsalt).
     if personalization is None:
@@ -191,7 +174,7 @@ def run_rank(
     use_broadcast = False
     if strategy == "broadcast":
         size = weighted.count() * EDGE_ROW_BYTES
-        limit = BROADCAST_MAX_BYTES
+        limit = broadcast_max_bytes
         use_broadcast = size <= limit
         if not use_broadcast:
             log.warning("edge table of about %d bytes exceeds %d; using the shuffle plan", size, limit)
@@ -207,8 +190,7 @@ def run_rank(
         state0 = tele.select(*groups, "id", F.col("p").alias("rank"), "leak", "nsalt")
     else:
         s = start.select(*groups, "id", "rank")
-        base = tele if personalization is not None else tele
-        state0 = base.join(s, [*groups, "id"], "left").select(
+        state0 = tele.join(s, [*groups, "id"], "left").select(
             *groups, "id", F.coalesce("rank", F.lit(0.0)).alias("rank"), "leak", "nsalt"
         )
 
@@ -235,12 +217,15 @@ def run_rank(
                 F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
             )
         contrib = src_side.join(e_side, join_keys).select(
-            *groups, F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("share"), "dst_leak", "dst_nsalt"
+            *groups, F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("share")
         )
-        mass = contrib.groupBy(*groups, "id").agg(
-            F.sum("share").alias("m"), F.first("dst_leak").alias("m_leak"), F.first("dst_nsalt").alias("m_nsalt")
-        )
-        joined = tele.join(mass, [*groups, "id"], "full")
+        mass = contrib.groupBy(*groups, "id").agg(F.sum("share").alias("m"))
+        if personalization is None:
+            joined = tele.join(mass, [*groups, "id"], "left")  # every target is a page with teleport weight
+        else:
+            reached = deg.select(*edge_groups, "id", F.col("leak").alias("m_leak"), F.col("nsalt").alias("m_nsalt"))
+            joined = tele.join(mass.join(reached, [*edge_groups, "id"], "left"), [*groups, "id"], "full")
+            joined = joined.withColumns({c: F.coalesce(c, f"m_{c}") for c in ("leak", "nsalt")})
         if groups:
             joined = joined.join(dmass, groups, "left").withColumn("D", F.coalesce("D", F.lit(0.0)))
         else:
@@ -252,8 +237,8 @@ def run_rank(
                 F.lit(1.0 - a) * F.coalesce("m", F.lit(0.0))
                 + (F.lit(1.0 - a) * F.col("D") + F.lit(a)) * F.coalesce("p", F.lit(0.0))
             ).alias("rank"),
-            F.coalesce("leak", "m_leak", F.lit(1.0)).alias("leak"),
-            F.coalesce("nsalt", "m_nsalt", F.lit(1)).alias("nsalt"),
+            "leak",
+            "nsalt",
         )
         if tolerance is not None:
             saved = store.save(f"round-{t:05d}-data", new)
@@ -263,10 +248,9 @@ def run_rank(
                 .agg(F.sum(F.abs(F.coalesce(F.col("n.rank"), F.lit(0.0)) - F.coalesce(F.col("o.rank"), F.lit(0.0)))))
                 .first()[0]
             )
-            meta = {"change": float(change or 0.0), "path": store.finished(f"round-{t:05d}-data")["path"]}
-            fs.write_json(spark, store._marker(f"round-{t:05d}"), meta)
+            store.note(f"round-{t:05d}", f"round-{t:05d}-data", {"change": float(change or 0.0)})
             state = saved
-            converged = meta["change"] < tolerance
+            converged = (change or 0.0) < tolerance
         else:
             state = store.save(f"round-{t:05d}", new)
 
@@ -274,13 +258,10 @@ def run_rank(
         e_side.unpersist()
     tele.unpersist()
     ranks = state.select(*groups, "id", "rank")
-    trace = None
-    if not groups:
-        trace = _trace(spark, store, state0, t, copies)
-    return RankResult(ranks=ranks, trace=trace, rounds=t, store=store)
+    return RankResult(ranks, t, store, state0, copies, bool(groups))
 
 
-def _trace(spark: SparkSession, store: RoundStore, state0: DataFrame, rounds: int, copies: int) -> DataFrame:
+def _trace(store: RoundStore, state0: DataFrame, rounds: int, copies: int) -> DataFrame:
     """iteration t, dangling mass D_t: the leaked rank of round t-1, read from stored rounds."""
     parts = []
     for t in range(1, rounds + 1):
@@ -290,7 +271,7 @@ def _trace(spark: SparkSession, store: RoundStore, state0: DataFrame, rounds: in
             .select(F.lit(t).cast("int").alias("iteration"), "dangling_mass")
         )
     if not parts:
-        return spark.createDataFrame([], "iteration INT, dangling_mass DOUBLE")
+        return store.spark.createDataFrame([], "iteration INT, dangling_mass DOUBLE")
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -302,7 +283,9 @@ def rank_one_round(spark: SparkSession, edges: DataFrame, pages: DataFrame | Non
 
     Used for inspection of the first step; no state is written.
     """
-    w, deg = _prepare(edges, pages, [], [], None, SALT_CAP)
+    links = _links(edges, [], None)
+    deg = _page_table(links, pages, [], None, SALT_CAP)
+    w = _weighted(links, deg, [])
     n = deg.count()
     if n == 0:
         return spark.createDataFrame([], "id BIGINT, incoming_mass DOUBLE, rank DOUBLE")

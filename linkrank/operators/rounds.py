@@ -10,9 +10,11 @@ interrupted has no marker and is simply computed again into a new folder.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linkrank.sources import fs
 
@@ -36,14 +38,20 @@ class RoundStore:
         df.write.parquet(path)
         record = dict(meta or {})
         record["path"] = path
+        record["schema"] = df.schema.json()
         fs.write_json(self.spark, self._marker(name), record)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def note(self, name: str, step: str, meta: dict) -> None:
+        """Mark ``name`` finished, with the table of the finished ``step`` and ``meta``."""
+        fs.write_json(self.spark, self._marker(name), {**self.finished(step), **meta})
 
     def load(self, name: str) -> DataFrame | None:
         record = self.finished(name)
         if record is None:
             return None
-        return self.spark.read.parquet(record["path"])
+        # With the schema at hand, no job has to look into the files.
+        return self.spark.read.schema(StructType.fromJson(json.loads(record["schema"]))).parquet(record["path"])
 
     def save_or_load(self, name: str, build) -> DataFrame:
         """Return the stored step, computing and saving it first if needed."""

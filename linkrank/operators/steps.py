@@ -40,6 +40,18 @@ def initial_ranks(pages: DataFrame, n: int | None = None) -> DataFrame:
     return pages.select("id", F.lit(1.0 / count).alias("rank"))
 
 
+def carried_ranks(pages: DataFrame, saved: DataFrame) -> DataFrame:
+    """id, rank of every page to go on from saved ranks (id, rank).
+
+    New pages start at 0, pages that are gone drop out, and the rest is scaled to
+    sum 1; if nothing is left, all pages start alike.
+    """
+    kept = pages.select("id").join(saved, "id", "left").select("id", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+    stats = kept.agg(F.sum("rank").alias("total"), F.count(F.lit(1)).alias("n"))
+    rank = F.when(F.col("total") > 0, F.col("rank") / F.col("total")).otherwise(F.lit(1.0) / F.col("n"))
+    return kept.crossJoin(F.broadcast(stats)).select("id", rank.alias("rank"))
+
+
 def contributions(edges: DataFrame, ranks: DataFrame, strategy: str = "shuffle") -> DataFrame:
     """dst, share = rank(src) / out_degree(src) for every edge row.
 

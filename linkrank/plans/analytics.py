@@ -1,8 +1,9 @@
 """Graph analytics on the live crawl graph beyond plain PageRank.
 
 Topic-sensitive and trust ranking reuse the rank loop with a seed teleport
-vector. HITS and hop distance are their own restartable loops: every round is written under the checkpoint folder and
-read back, which keeps each round's plan short and lets a stopped job go on.
+vector. HITS and hop distance are their own restartable loops: every round is
+written under the checkpoint folder and read back, which keeps each round's plan
+short and lets a stopped job go on.
 """
 
 from __future__ import annotations
@@ -75,47 +76,32 @@ def hits(spark: SparkSession, edges: DataFrame, pages: DataFrame, rounds: int =
     """Hub and authority scores after ``rounds`` rounds, both L2-normalised.
 
     Each round: a(v) = sum of h(u) over u->v; h(u) = sum of a(v) over u->v;
-    then each vector is divided by its norm (a zero vector stays zero). The
-    round table keeps the raw sums and the marker their norms, so a round is
-    one plan plus one small aggregate.
+    then each vector is divided by its norm (a zero vector stays zero). Both
+    vectors are stored, so every join has plain tables on both sides and adaptive
+    execution can split the edges of a portal page.
     """
     key = fs.fingerprint("hits", rounds, fs.frame_fingerprint(edges), fs.frame_fingerprint(pages))
     store = RoundStore(spark, key, state_dir)
     e = store.save_or_load("edges", lambda: edges.select("src", "dst").distinct())
     v = store.save_or_load("pages", lambda: pages.select("id").distinct())
+
+    def scaled(scores: DataFrame, name: str) -> DataFrame:
+        """The scores divided by their norm, a one-row aggregate."""
+        norm = math.sqrt(scores.agg(F.sum(F.col("score") * F.col("score"))).first()[0] or 0.0)
+        return scores.select("id", (F.col("score") / F.lit(norm or 1.0)).alias(name))
+
     done = min(store.last_round(), rounds)
-    if done:
-        state = store.load(f"round-{done:05d}")
-        meta = store.finished(f"round-{done:05d}")
-        nh, na = meta["hub_norm"], meta["auth_norm"]
-    else:
-        state = v.select("id", F.lit(1.0).alias("hub"), F.lit(1.0).alias("auth"))
-        nh = na = 1.0
+    ones = v.select("id", F.lit(1.0).alias("score"))
+    hubs, authorities = (store.load(f"{x}-{done:05d}") if done else ones for x in ("hubs", "authorities"))
+    hub = scaled(hubs, "hub") if done else ones.withColumnRenamed("score", "hub")
     for t in range(done + 1, rounds + 1):
-        h_prev = state.select(F.col("id").alias("src"), (F.col("hub") / F.lit(nh) if nh > 0 else F.lit(0.0)).alias("h"))
-        auth = e.join(h_prev, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("h").alias("auth"))
-        hub = (
-            e.join(auth.withColumnRenamed("id", "dst"), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.sum("auth").alias("hub"))
-        )
-        new = v.join(hub, "id", "left").join(auth, "id", "left").select(
-            "id", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("auth", F.lit(0.0)).alias("auth")
-        )
-        path_df = store.save(f"round-{t:05d}-data", new)
-        norms = path_df.agg(F.sum(F.col("hub") * F.col("hub")), F.sum(F.col("auth") * F.col("auth"))).first()
-        nh, na = math.sqrt(norms[0] or 0.0), math.sqrt(norms[1] or 0.0)
-        fs.write_json(
-            spark,
-            store._marker(f"round-{t:05d}"),
-            {"path": store.finished(f"round-{t:05d}-data")["path"], "hub_norm": nh, "auth_norm": na},
-        )
-        state = path_df
-    return state.select(
-        "id",
-        (F.col("hub") / F.lit(nh) if nh > 0 else F.lit(0.0)).alias("hub"),
-        (F.col("auth") / F.lit(na) if na > 0 else F.lit(0.0)).alias("authority"),
-    )
+        into = e.join(hub.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("score"))
+        authorities = store.save(f"authorities-{t:05d}", into)
+        out = e.join(authorities.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(F.sum("score").alias("score"))
+        hub = scaled(store.save(f"hubs-{t:05d}", out), "hub")
+        store.note(f"round-{t:05d}", f"hubs-{t:05d}", {})
+    found = v.join(hub, "id", "left").join(scaled(authorities, "authority"), "id", "left")
+    return found.fillna(0.0, ["hub", "authority"]).select("id", "hub", "authority")
 
 
 def hits_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +139,7 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, starts: DataFrame, state_dir
     else:
         first = store.save("round-00000-data", starts.select("id").distinct().select("id", F.lit(0).alias("hops")))
         frontier_size = first.count()
-        fs.write_json(spark, store._marker("round-00000"), {"path": store.finished("round-00000-data")["path"], "frontier": frontier_size})
+        store.note("round-00000", "round-00000-data", {"frontier": frontier_size})
     t = done
     while frontier_size > 0:
         t += 1
@@ -170,7 +156,7 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, starts: DataFrame, state_dir
         )
         saved = store.save(f"round-{t:05d}-data", nxt)
         frontier_size = saved.count()
-        fs.write_json(spark, store._marker(f"round-{t:05d}"), {"path": store.finished(f"round-{t:05d}-data")["path"], "frontier": frontier_size})
+        store.note(f"round-{t:05d}", f"round-{t:05d}-data", {"frontier": frontier_size})
     paths = [store.finished(f"round-{i:05d}")["path"] for i in range(t + 1)]
     return spark.read.parquet(*paths).select("id", F.col("hops").cast("int"))
 

@@ -26,6 +26,11 @@ def validation_counts(spark: SparkSession, out: str) -> DataFrame:
     return quarantined.unionByName(accepted)
 
 
+def link_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spells in which each link was live, to look up the graph of any past moment."""
+    return L.link_spells(tables.web_links(spark, base_dir, ("src", "dst", "op", "fetched_at")))
+
+
 def link_validation(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Tag each link row with its first failing check, write both outputs, count reasons."""
     out = out or fs.fresh_folder(spark, "link_validation")

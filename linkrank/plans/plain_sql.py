@@ -27,6 +27,20 @@ CURRENT_LINKS = f"""
 SELECT src, dst, timezone('UTC', last_seen) AS last_seen FROM ({LIVE_EDGES})
 """
 
+LINK_HISTORY = """
+WITH d AS (
+    SELECT src, dst, fetched_at AS t, bool_or(op = 'del') AS off FROM web_links
+    WHERE src IS NOT NULL AND dst IS NOT NULL AND op IN ('add', 'del') GROUP BY ALL
+),
+begun AS (
+    SELECT a.src, a.dst, a.t FROM d a LEFT JOIN d b ON a.src = b.src AND a.dst = b.dst AND b.t < a.t
+    WHERE NOT a.off GROUP BY a.src, a.dst, a.t HAVING coalesce(arg_max(b.off, b.t), true)
+)
+SELECT s.src, s.dst, timezone('UTC', s.t) AS valid_from, timezone('UTC', min(e.t)) AS valid_to
+FROM begun s LEFT JOIN d e ON s.src = e.src AND s.dst = e.dst AND e.off AND e.t > s.t
+GROUP BY s.src, s.dst, s.t
+"""
+
 CRAWL_PAGES = f"""
 SELECT page_id AS id FROM web_pages
 UNION SELECT src FROM ({LIVE_EDGES})

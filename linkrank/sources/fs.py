@@ -72,6 +72,12 @@ def read_json(spark: SparkSession, path: str):
     return None if text is None else json.loads(text)
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a finished folder its final name; fails if that is taken."""
+    if exists(spark, to) or not _fs(spark, path).rename(_jvm_path(spark, path), _jvm_path(spark, to)):
+        raise FileExistsError(f"cannot move {path} to {to}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created itself in the current run."""
     fs = _fs(spark, path)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.time import MICROS_PER_HOUR, utc_day
 from linkrank.operators import links as L
 from linkrank.operators.rank import run_rank
+from linkrank.operators.rounds import RoundStore
+from linkrank.operators.steps import carried_ranks, vertices
 from linkrank.sources import fs, tables
 from linkrank.streaming.keyed_table import KeyedTable
 
@@ -92,22 +94,30 @@ def batch_decisions(batch: DataFrame) -> DataFrame:
     return L.link_decisions(batch.select("src", "dst", "op", "fetched_at"))
 
 
-def merge_latest(old: DataFrame, new: DataFrame) -> DataFrame:
-    return L.merge_decisions(old, new)
+def decisions_table(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, fs.join(out, "decisions"), DECISIONS_SCHEMA, L.latest_decisions)
 
 
-def maintain_live_links(spark: SparkSession, stream: DataFrame, out: str, buckets: int = 64, on_batch=None) -> KeyedTable:
+def _summed(*keys: str, total: str):
+    # Rows that add up to nothing can go: without them every later sum is the same.
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(total).alias(total)).where(F.col(total) != 0)
+
+
+def maintain_live_links(spark: SparkSession, stream: DataFrame, out: str, before=None, after=None) -> KeyedTable:
     """Keep the latest add/del decision of every pair in a keyed table.
 
     Removals are kept as tombstones so that a late 'add' cannot revive a
-    pair removed by a later 'del'.
+    pair removed by a later 'del'. ``before(batch, batch_id, table)`` and
+    ``after(batch_id, table)`` run around each update, again if a batch is replayed.
     """
-    table = KeyedTable(spark, fs.join(out, "decisions"), ["src", "dst"], DECISIONS_SCHEMA, buckets)
+    table = decisions_table(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if on_batch is not None:
-            on_batch(batch, batch_id, table)
-        table.upsert(batch_decisions(batch), merge_latest, batch_id)
+        if before is not None:
+            before(batch, batch_id, table)
+        table.upsert(batch_decisions(batch), batch_id)
+        if after is not None:
+            after(batch_id, table)
 
     run_to_end(stream, handle, fs.join(out, "_checkpoint"))
     return table
@@ -123,7 +133,7 @@ def stream_current_links(spark: SparkSession, base_dir: str, out: str | None = N
     return live_from(maintain_live_links(spark, stream_table(spark, base_dir, "web_links"), out))
 
 
-def maintain_out_degree(spark: SparkSession, stream: DataFrame, out: str, buckets: int = 64) -> KeyedTable:
+def maintain_out_degree(spark: SparkSession, stream: DataFrame, out: str) -> KeyedTable:
     """Live out-degree per source, updated from the change each batch makes.
 
     For the pairs a batch touches, the old and new decisions give a +1/-1
@@ -131,7 +141,7 @@ def maintain_out_degree(spark: SparkSession, stream: DataFrame, out: str, bucket
     commits before the decision update, so a replayed batch never counts a
     change twice.
     """
-    degrees = KeyedTable(spark, fs.join(out, "degrees"), ["src"], DEGREE_SCHEMA, buckets)
+    degrees = KeyedTable(spark, fs.join(out, "degrees"), DEGREE_SCHEMA, _summed("src", total="out_degree"))
 
     def before(batch: DataFrame, batch_id: int, table: KeyedTable) -> None:
         if degrees.committed(batch_id) or table.committed(batch_id):
@@ -147,18 +157,9 @@ def maintain_out_degree(spark: SparkSession, stream: DataFrame, out: str, bucket
             .agg(F.sum(F.col("now") - F.coalesce("was", F.lit(0))).alias("out_degree"))
             .where(F.col("out_degree") != 0)
         )
+        degrees.upsert(delta, batch_id)
 
-        def add(old_rows: DataFrame, change: DataFrame) -> DataFrame:
-            return (
-                old_rows.unionByName(change)
-                .groupBy("src")
-                .agg(F.sum("out_degree").alias("out_degree"))
-                .where(F.col("out_degree") != 0)
-            )
-
-        degrees.upsert(delta, add, batch_id)
-
-    maintain_live_links(spark, stream, out, buckets, on_batch=before)
+    maintain_live_links(spark, stream, out, before=before)
     return degrees
 
 
@@ -169,7 +170,7 @@ def stream_out_degree(spark: SparkSession, base_dir: str, out: str | None = None
     return degrees.read().select("src", F.col("out_degree").cast("bigint"))
 
 
-def hourly_in_links(spark: SparkSession, stream: DataFrame, out: str, allowed_lateness_hours: int = 24, buckets: int = 64) -> DataFrame:
+def hourly_in_links(spark: SparkSession, stream: DataFrame, out: str, allowed_lateness_hours: int = 24) -> DataFrame:
     """Counts of new links per (UTC hour of fetched_at, dst).
 
     A row counts when its op is 'add', both ends are known, and it was
@@ -177,8 +178,8 @@ def hourly_in_links(spark: SparkSession, stream: DataFrame, out: str, allowed_la
     of a link_id count once. Counts are added into a keyed table, so the
     result does not depend on how the stream is cut into batches.
     """
-    counts = KeyedTable(spark, fs.join(out, "counts"), ["window_start", "dst"], HOURLY_SCHEMA, buckets)
-    seen = KeyedTable(spark, fs.join(out, "seen"), ["link_id"], "link_id BIGINT", buckets)
+    counts = KeyedTable(spark, fs.join(out, "counts"), HOURLY_SCHEMA, _summed("window_start", "dst", total="links"))
+    seen = KeyedTable(spark, fs.join(out, "seen"), "link_id BIGINT", DataFrame.distinct)
     hour = F.lit(MICROS_PER_HOUR)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -198,13 +199,10 @@ def hourly_in_links(spark: SparkSession, stream: DataFrame, out: str, allowed_la
         fresh = rows.join(known, "link_id", "left_anti")
         per_key = fresh.groupBy("window_start", "dst").agg(F.count(F.lit(1)).alias("links"))
 
-        def add(old_rows: DataFrame, change: DataFrame) -> DataFrame:
-            return old_rows.unionByName(change).groupBy("window_start", "dst").agg(F.sum("links").alias("links"))
-
         # Counts commit first; the seen set second, so a replay between the two
         # recomputes the same fresh rows and only completes the seen set.
-        counts.upsert(per_key, add, batch_id)
-        seen.upsert(fresh.select("link_id"), lambda o, n: o.unionByName(n).distinct(), batch_id)
+        counts.upsert(per_key, batch_id)
+        seen.upsert(fresh.select("link_id"), batch_id)
 
     run_to_end(stream, handle, fs.join(out, "_checkpoint"))
     return counts.read()
@@ -233,29 +231,29 @@ def edge_file_stream_ingest(spark: SparkSession, base_dir: str, out: str | None
     return edge_file_stream(spark, stream_table(spark, base_dir, "link_dumps"), out)
 
 
-def rank_refresh(
-    spark: SparkSession, stream: DataFrame, pages: DataFrame, out: str, refresh_rounds: int = 10
-) -> DataFrame:
-    """Keep live edges current and refresh ranks after each batch from the previous ranks.
+def rank_refresh(spark: SparkSession, stream: DataFrame, pages: DataFrame, out: str, change: float = 1e-6, most_rounds: int = 100) -> RoundStore:
+    """Keep live edges current, and refresh all ranks after every batch.
 
-    Starting each refresh from the last ranks instead of uniform ones means
-    a few rounds absorb a small change to the graph.
+    A refresh starts from the last ranks, scaled to sum 1 over the pages that are
+    there now, and ends when a round moves less than ``change`` of the total. A
+    small change to the graph so takes few rounds. Returns the store of the ranks;
+    the last round there is the newest, and its marker says how many rounds it took.
     """
-    ranks_root = fs.join(out, "ranks")
-    table = maintain_live_links(spark, stream, out)
-    edges = live_from(table).select("src", "dst")
-    previous = None
-    names = [n for n in fs.list_names(spark, ranks_root) if n.startswith("v")]
-    if names:
-        previous = spark.read.parquet(fs.join(ranks_root, sorted(names)[-1]))
-    result = run_rank(
-        spark, edges, pages, iterations=refresh_rounds, start=previous, job="rank_refresh"
-    )
-    version = f"v{table.manifest()['version']:012d}"
-    target = fs.join(ranks_root, version)
-    if not fs.exists(spark, target):
-        result.ranks.write.parquet(target)
-    return spark.read.parquet(target)
+    ranks = RoundStore(spark, "ranks", out)
+
+    def refresh(number: int, table: KeyedTable) -> None:
+        if ranks.finished(f"round-{number:05d}") is not None:
+            return
+        edges = live_from(table).select("src", "dst")
+        last = ranks.load(f"round-{ranks.last_round():05d}")
+        start = None if last is None else carried_ranks(vertices(edges, pages=pages), last)
+        result = run_rank(spark, edges, pages, iterations=most_rounds, tolerance=change, start=start, job="rank_refresh")
+        ranks.save(f"round-{number:05d}", result.ranks, {"rounds": result.rounds})
+
+    table = maintain_live_links(spark, stream, out, after=lambda batch_id, table: refresh(batch_id + 1, table))
+    if not ranks.last_round():
+        refresh(0, table)  # no links yet
+    return ranks
 
 
 def stream_rank_refresh(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -263,19 +261,18 @@ def stream_rank_refresh(spark: SparkSession, base_dir: str, out: str | None = No
     out = out or fs.fresh_folder(spark, "stream_rank_refresh")
     pages = tables.web_pages(spark, base_dir, ("page_id",)).select(F.col("page_id").alias("id"))
     ranks = rank_refresh(spark, stream_table(spark, base_dir, "web_links"), pages, out)
-    return ranks.select(F.col("id").alias("page_id"), "rank")
+    return ranks.load(f"round-{ranks.last_round():05d}").select(F.col("id").alias("page_id"), "rank")
 
 
-def upsert_merge(spark: SparkSession, links: DataFrame, out: str, start: str = "2026-08-01", batch_days: int = 7, buckets: int = 64) -> DataFrame:
+def upsert_merge(spark: SparkSession, links: DataFrame, out: str, start: str = "2026-08-01", batch_days: int = 7) -> DataFrame:
     """Build the live-edge table from rows ingested before ``start``, then merge later rows.
 
     Later rows are merged in ``batch_days`` slices of ingested_at, oldest
-    first; each merge rewrites only the buckets its pairs fall into. The
-    result equals the live edges over all rows whatever the slicing. ``out``
+    first. The result equals the live edges over all rows whatever the slicing. ``out``
     remembers how far ingested_at has been merged, and the next run goes on from
     there; merging a row twice changes nothing.
     """
-    table = KeyedTable(spark, fs.join(out, "decisions"), ["src", "dst"], DECISIONS_SCHEMA, buckets)
+    table = decisions_table(spark, out)
     marker = fs.join(out, "merged.json")
     micros = F.unix_micros("ingested_at")
     rows = links.select("src", "dst", "op", "fetched_at", "ingested_at")
@@ -284,7 +281,7 @@ def upsert_merge(spark: SparkSession, links: DataFrame, out: str, start: str = "
         return live_from(table)
 
     def merge(batch: DataFrame, upto: int) -> None:
-        table.upsert(batch_decisions(batch), merge_latest, table.manifest()["version"] + 1)
+        table.upsert(batch_decisions(batch), table.manifest()["version"] + 1)
         fs.write_json(spark, marker, {"upto": min(upto, last)})
 
     done = fs.read_json(spark, marker)

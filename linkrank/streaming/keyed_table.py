@@ -1,11 +1,13 @@
-"""A keyed Parquet table updated in place, batch by batch.
-
-Rows are spread over a fixed number of hash buckets of their key. An update
-reads only the buckets its keys fall into, merges them with the new rows and
-writes those buckets as a new version; untouched buckets are left as they
-are. A version becomes visible when its manifest (a small JSON file naming
-the folder of every bucket) is written, so a stopped update is invisible and
-re-running it with the same version id is a no-op once it has committed.
+"""A keyed Parquet table that grows batch by batch.
+
+Every batch is written as a run of its own, so the bytes written follow the size
+of the batch and not that of the table. Runs of about equal size are merged, which
+keeps their number at the logarithm of the table's size. Readers combine what the
+runs hold of a key.
+
+A version becomes visible when its manifest, a small JSON file that names the
+runs, is written. A stopped update is therefore invisible, and repeating one that
+has committed changes nothing.
 """
 
 from __future__ import annotations
@@ -14,80 +16,56 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.sources import fs
 
-BUCKET = "_bucket"
-
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys, schema: str, buckets: int = 64):
+    """``combine`` makes one row of all rows of a key. The order and grouping of its calls must not matter."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.root = root
-        self.keys = list(keys)
         self.schema = schema
-        self.buckets = int(buckets)
-
-    def _versions(self) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, fs.join(self.root, "_versions")):
-            if name.endswith(".json"):
-                try:
-                    out.append(int(name[:-5]))
-                except ValueError:
-                    continue
-        return sorted(out)
+        self.combine = combine
+
+    def _manifest_path(self, version: int) -> str:
+        return fs.join(self.root, "_versions", f"{version:012d}.json")
 
     def manifest(self) -> dict:
-        versions = self._versions()
-        if not versions:
-            return {"version": -1, "buckets": {}}
-        return fs.read_json(self.spark, fs.join(self.root, "_versions", f"{versions[-1]:012d}.json"))
+        names = [n for n in fs.list_names(self.spark, fs.join(self.root, "_versions")) if n.endswith(".json")]
+        if not names:
+            return {"version": -1, "runs": []}
+        return fs.read_json(self.spark, fs.join(self.root, "_versions", max(names)))
 
     def committed(self, version: int) -> bool:
-        return fs.exists(self.spark, fs.join(self.root, "_versions", f"{version:012d}.json"))
+        return fs.exists(self.spark, self._manifest_path(version))
 
-    def _read_buckets(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _rows(self, runs: list[dict]) -> DataFrame:
+        if not runs:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*[r["path"] for r in runs])
+        return rows if len(runs) == 1 else self.combine(rows)
 
     def read(self) -> DataFrame:
-        return self._read_buckets(list(self.manifest()["buckets"].values()))
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return self._rows(self.manifest()["runs"])
 
-    def upsert(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> bool:
-        """Merge ``updates`` into the table as ``version``; False if it was already committed.
+    def _written(self, rows: DataFrame) -> dict:
+        path = fs.join(self.root, "runs", uuid.uuid4().hex)
+        rows.write.parquet(path)
+        return {"path": path, "rows": self.spark.read.schema(self.schema).parquet(path).count()}
 
-        ``merge(old_rows, new_rows)`` gets the stored rows of the touched
-        buckets and the update rows (both in the table schema) and returns the
-        rows the buckets hold afterwards.
-        """
+    def upsert(self, updates: DataFrame, version: int) -> bool:
+        """Add ``updates``, one row per key, as ``version``; False if it was already committed."""
         if self.committed(version):
             return False
-        current = self.manifest()
-        tagged = updates.withColumn(BUCKET, self.bucket_of())
-        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
-        if not touched:
-            # Nothing to change; record the version so a replay skips it.
-            fs.write_json(self.spark, fs.join(self.root, "_versions", f"{version:012d}.json"), {**current, "version": version})
-            return True
-        old_paths = [current["buckets"][str(b)] for b in touched if str(b) in current["buckets"]]
-        old = self._read_buckets(old_paths)
-        merged = merge(old, tagged.drop(BUCKET)).withColumn(BUCKET, self.bucket_of())
-        out = fs.join(self.root, f"v{version:012d}-{uuid.uuid4().hex}")
-        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(out)
-        written = {n.split("=", 1)[1] for n in fs.list_names(self.spark, out) if n.startswith(f"{BUCKET}=")}
-        buckets = dict(current["buckets"])
-        for b in touched:
-            if str(b) in written:
-                buckets[str(b)] = fs.join(out, f"{BUCKET}={b}")
-            else:
-                buckets.pop(str(b), None)
-        fs.write_json(
-            self.spark, fs.join(self.root, "_versions", f"{version:012d}.json"), {"version": version, "buckets": buckets}
-        )
+        runs, new = self.manifest()["runs"], self._written(updates)
+        keep, total = len(runs), new["rows"]
+        while keep and runs[keep - 1]["rows"] <= total:
+            keep -= 1
+            total += runs[keep]["rows"]
+        if keep < len(runs):
+            new = self._written(self._rows([*runs[keep:], new]))
+        runs = runs[:keep] + ([new] if new["rows"] else [])
+        fs.write_json(self.spark, self._manifest_path(version), {"version": version, "runs": runs})
         return True

@@ -46,7 +46,7 @@ def test_stream_live_links_and_degrees_equal_batch(spark, tmp_path):
     expected = L.current_links(log)
     stream = split_stream(spark, log, str(tmp_path / "src"))
     degrees = jobs.maintain_out_degree(spark, stream, str(tmp_path / "out"))
-    live = jobs.live_from(jobs.KeyedTable(spark, str(tmp_path / "out" / "decisions"), ["src", "dst"], jobs.DECISIONS_SCHEMA))
+    live = jobs.live_from(jobs.decisions_table(spark, str(tmp_path / "out")))
     assert rows(live, "src", "dst", "last_seen") == rows(expected, "src", "dst", "last_seen")
     exp_deg = expected.groupBy("src").agg(F.count("*").alias("out_degree"))
     assert rows(degrees.read(), "src", "out_degree") == rows(exp_deg, "src", "out_degree")
@@ -60,7 +60,7 @@ def test_upsert_merge_any_slicing(spark, tmp_path):
     log = made_up_log(spark)
     expected = rows(L.current_links(log), "src", "dst", "last_seen")
     for days, name in ((1, "a"), (3, "b")):
-        got = jobs.upsert_merge(spark, log, str(tmp_path / name), start="2026-06-02", batch_days=days, buckets=4)
+        got = jobs.upsert_merge(spark, log, str(tmp_path / name), start="2026-06-02", batch_days=days)
         assert rows(got, "src", "dst", "last_seen") == expected
 
 
