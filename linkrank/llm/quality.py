@@ -1,21 +1,21 @@
 """Judge text quality by perplexity under a word model of trusted text.
 
 An interpolated modified Kneser-Ney model of word pairs is fitted on trusted
-documents. Its table of pairs grows with them, so it is never held whole: the
-pairs of the documents are dealt to the shards of the table, looked up there,
-and summed per document. Trusted documents that the model has not seen set the
-highest perplexity that each language may have.
-
-A probability is a sum of logarithms: that of the word alone, what its context
-leaves to words it was not seen with, and the gain of the pair if it was seen.
-Only the gain needs the table of pairs.
+documents. Words and pairs go by 64-bit hashes, and all of them count. Their
+table grows with the documents, so it is never held whole: the words and pairs
+of the texts are dealt to the shards of the table, looked up there, and summed
+per document. Trusted documents that the model has not seen set the highest
+perplexity that each language may have.
+
+A probability is a sum of logarithms: that of an unseen word, what the word alone
+gains over it, what the context leaves to words it was not seen with, and the gain
+of the pair. So the table has one number for each word and pair, and what is not
+in it adds nothing.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,48 +23,55 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import stored, table
+from linkrank.llm.common import SubstringHashes, mixed, stored, table
 
-#: Words with a number of their own. All others share number 0.
-VOCABULARY = 1 << 16
-LONGEST_WORD = 64
-#: So many of the most frequent pairs are held by every task; all others are joined.
-FREQUENT_PAIRS = 1 << 18
-#: The model is fitted on this many trusted documents at most, drawn by a hash of their ids.
-TRAINING_DOCUMENTS = 1_000_000
+#: So many of the most frequent words and pairs are held by every task; all others are looked up in shards.
+FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 16, 1 << 18
+#: Every task holds a filter of two to this power bits, which spares most lookups of what is not in the table.
+FILTER_BITS = 27
+_SLICE = 1 << 16
 #: One in so many trusted documents is kept from the model, to set the thresholds.
 HELD_OUT = 5
 #: Documents pass up to this quantile of the held-out ones of their language, times the margin.
 QUANTILE, MARGIN = 0.995, 1.3
 #: Every text is scored with so many words of average trusted text added, so that a few odd words don't condemn a short one.
 ADDED = 60
+#: The table has so many shards for each million documents that are scored.
 SHARDS = 32
-#: Documents whose pairs one task of a shard looks up, about.
-DOCUMENTS_PER_TASK = 1_000_000
+#: Up to so many ids of trusted documents are held by every task; more are joined.
+BROADCAST_IDS = 1_000_000
+#: Documents that are read at once.
+_READ = 2000
 
 
 @dataclass
 class WordModel:
     """What every task holds of the model; its size is bounded by the constants above."""
 
-    numbers: dict[str, int]
-    alone: np.ndarray  # log2 probability of a word whatever stands before it
-    left: np.ndarray  # log2 share that a context leaves to words it was not seen with
-    pairs: np.ndarray  # the most frequent pairs, sorted, and their gains
+    unseen: float  # log2 probability of a word that the model has not seen
+    keys: np.ndarray  # the most frequent words and pairs, sorted, and their gains
     gains: np.ndarray
+    filter: np.ndarray  # a bit for the leading bits of each key of the table
 
-    def read(self, text: str | None) -> np.ndarray:
-        """The numbers of a text's words."""
-        return _read(text, self.numbers)
 
-
-def _read(text: str | None, numbers: dict[str, int]) -> np.ndarray:
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words."""
     words = (text or "").split()
-    return np.fromiter(map(numbers.get, words, repeat(0)), np.uint32, len(words))
+    if not words:
+        return np.empty(0, np.uint64)
+    data = np.frombuffer(" ".join(words).encode("utf-8"), np.uint8)
+    ends = np.append(np.flatnonzero(data == 32), len(data))
+    return SubstringHashes(data).between(np.append(0, ends[:-1] + 1), ends)
+
+
+def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """64-bit hashes of word pairs. After the last word of a text stands 0."""
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + after)
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return (words[:-1] << np.uint32(16)) | words[1:]
+def text_keys(words: np.ndarray) -> np.ndarray:
+    """The keys whose gains make up a text's probability: each word, and its pair with what follows."""
+    return np.stack([words, pair_keys(words, np.append(words[1:], np.uint64(0)))], 1).ravel()
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -80,39 +87,27 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.array(off)
 
 
-def lookup(pairs: np.ndarray, gains: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the asked pairs are in the sorted ones, and the gains of these."""
-    if not len(pairs):
+def lookup(keys: np.ndarray, gains: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the asked keys are in the sorted ones, and the gains of these."""
+    if not len(keys):
         return np.zeros(len(asked), bool), np.empty(0, np.float32)
-    at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
-    there = pairs[at] == asked
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    there = keys[at] == asked
     return there, gains[at[there]]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word and n of every word of the texts."""
-
-    def counted(batches):
-        for batch in batches:
-            seen = Counter()
-            for text in batch.column("text"):
-                seen.update((text.as_py() or "").split())
-            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
-    return docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def count_pairs(docs: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    """pair and n of every pair of neighbouring words of the texts."""
-    held = docs.sparkSession.sparkContext.broadcast(numbers)
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """before, after (hashes) and n of every pair of neighbouring words of the texts."""
 
     def counted(batches):
         for batch in batches:
-            found = [_pairs(_read(text.as_py(), held.value)) for text in batch.column("text")]
-            found, n = np.unique(np.concatenate([np.empty(0, np.uint32), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
+            read = [word_hashes(text.as_py()) for text in batch.column("text")]
+            before, after = (np.concatenate([np.empty(0, np.uint64), *(x[part] for x in read)]) for part in (slice(-1), slice(1, None)))
+            _, first, n = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
+            columns = [pa.array(x.view(np.int64)) for x in (before[first], after[first], n)]
+            yield pa.RecordBatch.from_arrays(columns, ["before", "after", "n"])
 
-    return docs.select("text").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(counted, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -124,52 +119,88 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level >= sizes[fit_in.sum() - 1].level if fit_in.any() else F.lit(False))
 
 
+def count_words(pairs: DataFrame) -> DataFrame:
+    """Of every word of the pairs: how many words it follows, how often it is a context (n), and in how many pairs (k), k1 to k4 of which occur 1 to 4 times."""
+    kinds = [F.count_if(F.col("n") == i).alias(f"k{i}") for i in (1, 2, 3, 4)]
+    contexts = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("n"), F.count("*").alias("k"), *kinds)
+    followers = pairs.groupBy(F.col("after").alias("word")).agg(F.count("*").alias("follows"))
+    return contexts.join(followers, "word", "full").na.fill(0)
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits of which those are set that the leading bits of a key (column ``key``) name."""
+
+    def marked(batches):
+        bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+        for batch in batches:
+            at = np.unique(batch.column("key").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            first = np.flatnonzero(np.diff(at >> 3, prepend=-1))
+            if len(first):
+                bits[at[first] >> 3] |= np.bitwise_or.reduceat((1 << (at & 7)).astype(np.uint8), first)
+        for i in range(0, len(bits), _SLICE):
+            if bits[i : i + _SLICE].any():
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([bits[i : i + _SLICE].tobytes()], pa.binary())], ["at", "bits"])
+
+    def merged(batches):
+        held = {}
+        for batch in batches:
+            for at, bits in zip(batch.column("at").to_pylist(), batch.column("bits").to_pylist()):
+                held[at] = held.get(at, np.uint8(0)) | np.frombuffer(bits, np.uint8)
+        for at, bits in held.items():
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([bits.tobytes()], pa.binary())], ["at", "bits"])
+
+    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for row in keys.mapInArrow(marked, "at long, bits binary").repartition("at").mapInArrow(merged, "at long, bits binary").collect():
+        out[row["at"] : row["at"] + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return out
+
+
 def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
-    """The model of the texts, and the gains of all their pairs (pair, n, gain).
+    """The model of the texts, and its whole table (key, gain).
 
     Texts without any pair give a model in which all words are equally likely.
     """
-    words = stored(count_words(docs), "words")
-    top = most_frequent(words.where(F.length("word") <= LONGEST_WORD), VOCABULARY - 1).select("word").collect()
-    numbers = {word: i for i, word in enumerate(sorted(r.word for r in top), 1)}
-    others = max(1, words.count() - len(numbers))
-    pairs = stored(count_pairs(docs, numbers), "word-pairs")
-
-    # One row for each word of the vocabulary at most.
-    kind = F.least("n", F.lit(3))
-    before = pairs.groupBy(F.shiftright("pair", 16).alias("word")).agg(F.sum("n").alias("n"), *[F.count_if(kind == i).alias(f"n{i}") for i in (1, 2, 3)]).toPandas()
-    after = pairs.groupBy(F.col("pair").bitwiseAND(0xFFFF).alias("word")).agg(F.count("*").alias("n")).toPandas()
-    seen = {r.n: r.k for r in pairs.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-
-    # Words alone count by the number of words they follow.
-    follows = np.zeros(len(numbers) + 1)
-    follows[after["word"]] = after["n"]
-    off = discounts(np.array([(follows == i).sum() for i in (1, 2, 3, 4)]))
-    taken = off[np.minimum(follows, 3).astype(int)]
-    alone = (follows - taken + taken.sum() / len(follows)) / follows.sum() if len(after) else np.full(len(follows), 1 / len(follows))
-
-    off = discounts(np.array([seen.get(i, 0) for i in (1, 2, 3, 4)]))
-    freed, left = np.ones(len(follows)), np.zeros(len(follows))
-    freed[before["word"]] = before[["n1", "n2", "n3"]].to_numpy(float) @ off[1:]
-    left[before["word"]] = np.log2(freed[before["word"]] / before["n"].to_numpy(float))
-    shares = docs.sparkSession.sparkContext.broadcast((freed, alone, off))
-
-    def gained(batches):
-        freed, alone, off = shares.value
+    pairs = stored(count_pairs(docs).sortWithinPartitions("before"), "word-pairs")
+    words = stored(count_words(pairs), "words")
+    sums = [F.sum(c) for c in ("follows", "k1", "k2", "k3", "k4")]
+    total, *seen = (x or 0 for x in words.agg(*sums).first())
+    once = [F.count_if(F.col("follows") == i) for i in (1, 2, 3, 4)]
+    size, some, *follows = words.agg(F.count("*"), F.count_if(F.col("follows") > 0), *once).first()
+
+    # Words alone count by the number of words they follow. What is taken off is spread over all words and one unseen.
+    off = discounts(np.array(follows))
+    taken = float(off[1:] @ [follows[0], follows[1], some - follows[0] - follows[1]])
+    unseen = taken / (size + 1) / total if total else 1.0
+    by_count = lambda c, off: F.when(F.col(c) == 0, 0.0).when(F.col(c) == 1, float(off[1])).when(F.col(c) == 2, float(off[2])).otherwise(float(off[3]))
+    alone = (F.col("follows") - by_count("follows", off)) / float(total or 1) + unseen
+    off = discounts(np.array(seen))
+    freed = float(off[1]) * F.col("k1") + float(off[2]) * F.col("k2") + float(off[3]) * (F.col("k") - F.col("k1") - F.col("k2"))
+    left = F.when(F.col("n") > 0, F.log2(freed / F.col("n"))).otherwise(0.0)
+    shares = words.select("word", "n", alone.alias("alone"), freed.alias("freed"), left.alias("left"))
+
+    def keyed(batches):
         for batch in batches:
-            pair, n = (batch.column(c).to_numpy() for c in ("pair", "n"))
-            gain = np.log2(1 + (n - off[np.minimum(n, 3)]) / (freed[pair >> 16] * alone[pair & 0xFFFF]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(gain.astype(np.float32))], ["pair", "n", "gain"])
+            before, after = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "after"))
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before, after).view(np.int64)), *batch.columns[2:]], ["key", *batch.schema.names[2:]])
 
-    gains = pairs.select("pair", "n").mapInArrow(gained, "pair long, n long, gain float")
-    frequent = most_frequent(pairs, FREQUENT_PAIRS).select("pair", "n").mapInArrow(gained, "pair long, n long, gain float").toPandas().sort_values("pair")
-    own = np.log2(alone)
-    own[0] -= np.log2(others)  # one of all the words that share the number
-    return WordModel(numbers, own, left, frequent["pair"].to_numpy(np.uint32), frequent["gain"].to_numpy(np.float32)), gains
+    def of_words(shares):
+        return shares.select(F.col("word").alias("key"), (F.log2(F.col("alone") / unseen) + F.col("left")).cast("float").alias("gain"))
 
+    def of_pairs(pairs):
+        rows = pairs.join(shares.select(F.col("word").alias("before"), "freed"), "before").join(shares.select(F.col("word").alias("after"), "alone"), "after")
+        gain = F.log2(1 + (F.col("n") - by_count("n", off)) / (F.col("freed") * F.col("alone")))
+        return rows.select("before", "after", gain.cast("float").alias("gain")).mapInArrow(keyed, "key long, gain float")
 
-def _shard(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16) % np.uint16(SHARDS)
+    # Nothing follows the last word of a text, so what it leaves to other words is taken back.
+    contexts = shares.where("n > 0")
+    last = contexts.select(F.col("word").alias("before"), F.lit(0).cast("long").alias("after"), (-F.col("left")).cast("float").alias("gain"))
+    gains = of_words(shares).unionByName(of_pairs(pairs)).unionByName(last.mapInArrow(keyed, "key long, gain float"))
+    ends = last.select("before", "after").unionByName(pairs.select("before", "after"))
+    known = key_filter(shares.select(F.col("word").alias("key")).unionByName(ends.mapInArrow(keyed, "key long")))
+    frequent = of_words(most_frequent(contexts, FREQUENT_WORDS)).unionByName(of_pairs(most_frequent(pairs, FREQUENT_PAIRS))).toPandas()
+    keys, gain = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["gain"].to_numpy(np.float32)
+    order = np.argsort(keys)
+    return WordModel(float(np.log2(unseen)), keys[order], gain[order], known), gains
 
 
 _ROWS = "name long, sums binary, doc_id array<long>, lang array<string>, words array<long>, bits array<double>"
@@ -184,69 +215,68 @@ def _batch(rows: list[tuple], types: list, schema: str) -> pa.RecordBatch:
 def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
     """doc_id, lang, words and bits (negative log2 probability) of every row of ``docs``.
 
-    Null and empty texts have no words and 0 bits. Documents are read in batches.
-    A batch sends each shard the pairs to look up there; the shard returns one sum
-    for each document of the batch.
+    Null and empty texts have no words and 0 bits. Documents are read in groups.
+    A group sends each shard the keys to look up there; the shard returns one sum
+    for each document of the group.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    copies = 1 + docs.count() // DOCUMENTS_PER_TASK
-    sent = "part int, kind int, pairs binary, places binary, " + _ROWS
+    shards = SHARDS * (1 + docs.count() // 1_000_000)
+    shard_of = lambda keys: ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int32)
+    sent = "part int, kind int, keys binary, places binary, " + _ROWS
     sent_types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), *_TYPES]
 
     def dealt(batches):
-        model, at = held.value, TaskContext.get().partitionId() << 32
-        for name, batch in enumerate(batches, at):
-            read = [model.read(text.as_py()) for text in batch.column("text")]
-            sizes = np.array([len(x) for x in read], np.int64)
-            words = np.concatenate([np.empty(0, np.uint32), *read])
-            place = np.repeat(np.arange(len(read)), sizes)
-            inside = place[:-1] == place[1:]
-            pairs, where = _pairs(words)[inside], place[:-1][inside]
-            bits = -np.bincount(place, model.alone[words], len(read)) - np.bincount(where, model.left[pairs >> np.uint32(16)], len(read))
-            known, gain = lookup(model.pairs, model.gains, pairs)
-            bits -= np.bincount(where[known], gain, len(read))
-            base = (name, None, batch.column("doc_id").to_pylist(), batch.column("lang").to_pylist(), sizes, bits)
-            copy = name % copies
-            rows = [(copy, 1, None, None, *base)]
-            pairs, where = pairs[~known], where[~known]
-            shard = _shard(pairs)
+        model = held.value
+        groups = (batch.slice(i, _READ) for batch in batches for i in range(0, len(batch), _READ))
+        for name, batch in enumerate(groups, TaskContext.get().partitionId() << 32):
+            read = [text_keys(word_hashes(text.as_py())) for text in batch.column("text")]
+            sizes = np.array([len(x) // 2 for x in read], np.int64)
+            keys = np.concatenate([np.empty(0, np.uint64), *read])
+            place = np.repeat(np.arange(len(read), dtype=np.int32), 2 * sizes)
+            known, gain = lookup(model.keys, model.gains, keys)
+            bits = -model.unseen * sizes - np.bincount(place[known], gain, len(read))
+            keys, place = keys[~known], place[~known]
+            at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            maybe = (model.filter[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            keys, place = keys[maybe], place[maybe]
+            rows = [(name % shards, 1, None, None, name, None, batch.column("doc_id").to_pylist(), batch.column("lang").to_pylist(), sizes, bits)]
+            shard = shard_of(keys)
             order = np.argsort(shard, kind="stable")
-            ends = np.cumsum(np.bincount(shard, minlength=SHARDS))
+            ends = np.cumsum(np.bincount(shard, minlength=shards))
             for i, part in enumerate(np.split(order, ends[:-1])):
                 if len(part):
                     # Steps from document to document are small numbers, which compress well.
-                    steps = np.diff(where[part], prepend=0).astype(np.uint32)
-                    rows.append((i * copies + copy, 1, pairs[part].tobytes(), steps.tobytes(), name, None, None, None, None, None))
+                    steps = np.diff(place[part], prepend=0).astype(np.uint16)
+                    rows.append((i, 1, keys[part].tobytes(), steps.tobytes(), name, None, None, None, None, None))
             yield _batch(rows, sent_types, sent)
 
     def tabled(batches):
         for batch in batches:
-            pairs = batch.column("pair").to_numpy().astype(np.uint32)
-            gain, shard = batch.column("gain").to_numpy(), _shard(pairs)
-            rows = []
-            for i in np.unique(shard).tolist():
-                part = shard == i
-                rows += [(i * copies + c, 0, pairs[part].tobytes(), gain[part].tobytes(), *[None] * 6) for c in range(copies)]
+            keys, gain = batch.column("key").to_numpy().view(np.uint64), batch.column("gain").to_numpy()
+            shard = shard_of(keys)
+            order = np.argsort(shard, kind="stable")
+            ends = np.cumsum(np.bincount(shard, minlength=shards))
+            rows = [(i, 0, keys[part].tobytes(), gain[part].tobytes(), *[None] * 6) for i, part in enumerate(np.split(order, ends[:-1])) if len(part)]
             yield _batch(rows, sent_types, sent)
 
     def looked_up(batches):
-        part, parts, pairs, gains = None, [], None, None
+        part, parts, keys, gains = None, [], None, None
         for batch in batches:
             rows = []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if row[0] != part:
-                    part, parts, pairs = row[0], [], None
+                    part, parts, keys = row[0], [], None
                 if row[1] == 0:
                     parts.append(row[2:4])
                 elif row[2] is None:
                     rows.append(row[4:])
                 else:
-                    if pairs is None:
-                        pairs, gains = (np.frombuffer(b"".join(x[i] for x in parts), t) for i, t in enumerate((np.uint32, np.float32)))
-                        order = np.argsort(pairs)
-                        pairs, gains, parts = pairs[order], gains[order], []
-                    known, gain = lookup(pairs, gains, np.frombuffer(row[2], np.uint32))
-                    sums = np.bincount(np.cumsum(np.frombuffer(row[3], np.uint32))[known], gain)
+                    if keys is None:
+                        keys, gains = (np.frombuffer(b"".join(x[i] for x in parts), t) for i, t in enumerate((np.uint64, np.float32)))
+                        order = np.argsort(keys)
+                        keys, gains, parts = keys[order], gains[order], []
+                    known, gain = lookup(keys, gains, np.frombuffer(row[2], np.uint64))
+                    sums = np.bincount(np.cumsum(np.frombuffer(row[3], np.uint16))[known], gain)
                     rows.append((row[4], sums.astype(np.float32).tobytes(), None, None, None, None))
             yield _batch(rows, _TYPES, _ROWS)
 
@@ -260,7 +290,7 @@ def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
             bits[: len(gain)] -= gain
         return pa.table({"doc_id": doc_id, "lang": lang, "words": words, "bits": bits})
 
-    asked = docs.select("doc_id", "lang", "text").mapInArrow(dealt, sent).unionByName(gains.select("pair", "gain").mapInArrow(tabled, sent))
+    asked = docs.select("doc_id", "lang", "text").mapInArrow(dealt, sent).unionByName(gains.mapInArrow(tabled, sent))
     found = asked.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(looked_up, _ROWS)
     return found.groupBy("name").applyInArrow(summed, "doc_id long, lang string, words long, bits double")
 
@@ -279,12 +309,11 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     nothing is trusted.
     """
     trusted = stored(trusted_ids(labels), "trusted")
-    share = min(1.0, TRAINING_DOCUMENTS / max(trusted.count(), 1))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT << 20))
-    held_out = draw < (1 << 20)
-    fitted = trusted.where(~held_out & (draw < (1 << 20) + int(share * ((HELD_OUT - 1) << 20))))
-    # At most TRAINING_DOCUMENTS ids.
-    model, gains = fit(docs.select("doc_id", "text").join(F.broadcast(fitted), "doc_id", "left_semi"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    fitted = trusted.where(~held_out)
+    # So few ids go to every task, which spares a shuffle of the texts.
+    fitted = F.broadcast(fitted) if trusted.count() <= BROADCAST_IDS else fitted
+    model, gains = fit(docs.select("doc_id", "text").join(fitted, "doc_id", "left_semi"))
     scores = stored(text_bits(docs, model, gains), "text-bits")
     good = scores.where("words > 0").join(trusted.where(held_out), "doc_id", "left_semi")
     mean = good.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0

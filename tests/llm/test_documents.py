@@ -201,20 +201,42 @@ def test_quality_model(spark, data_dir, docs, empty):
 
 
 def test_quality_scores_by_probabilities_that_sum_to_one(docs, monkeypatch):
-    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 1500)  # all other pairs are looked up in the shards
+    monkeypatch.setattr(quality, "FREQUENT_WORDS", 100)  # all others are looked up in the shards
+    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 1500)
     model, gains = quality.fit(docs)
-    size, gain = len(model.numbers) + 1, {r.pair: r.gain for r in gains.collect()}
-    assert 0 < len(model.pairs) <= 1500 < len(gain)
-    for before in range(0, size, 40):
-        logs = [model.alone[w] + model.left[before] + gain.get(before << 16 | w, 0) for w in range(size)]
-        assert np.exp2(logs).sum() == pytest.approx(1, abs=1e-4)
+    gain = {r.key % (1 << 64): r.gain for r in gains.collect()}
+    assert 0 < len(model.keys) <= 1600 < len(gain)
+    one = lambda word: quality.word_hashes(word)
+    key = lambda before, after: int(quality.pair_keys(before, after)[0])
+    end = np.zeros(1, np.uint64)
+    seen = sorted({w for t in TEXTS if len((t or "").split()) > 1 for w in t.split()})
+
+    def log(before, word):
+        """Of a word after another one, or after none."""
+        alone = gain.get(int(one(word)[0]), 0) + gain.get(key(one(word), end), 0)
+        left = -gain.get(key(one(before), end), 0) + gain.get(key(one(before), one(word)), 0) if before else 0
+        return model.unseen + alone + left
+
+    for before in [None, "neverseen", *seen[::40]]:
+        assert np.exp2([log(before, w) for w in [*seen, "unseen"]]).sum() == pytest.approx(1, abs=1e-4)
     found = {r.doc_id: r for r in quality.text_bits(docs, model, gains).collect()}
     assert len(found) == len(TEXTS)
     for i, text in enumerate(TEXTS):
-        words = [model.numbers.get(w, 0) for w in (text or "").split()]
-        bits = -sum(model.alone[w] for w in words) - sum(model.left[a] + gain.get(a << 16 | b, 0) for a, b in zip(words, words[1:]))
+        words = (text or "").split()
+        bits = -sum(log(a, b) for a, b in zip([None, *words], words))
         assert found[i].words == len(words) and found[i].bits == pytest.approx(bits, rel=1e-4, abs=1e-3)
 
 
+def test_quality_knows_rare_words_beside_many_others(spark):
+    # Made up for the test: a small language whose words all are rarer than 70,000 words of another one.
+    many = " ".join(f"w{i}" for i in range(70_000))
+    rare = " ".join(f"r{i}" for i in range(50))
+    junk = " ".join(f"x{i}" for i in range(50))
+    schema = "doc_id long, lang string, text string"
+    model, gains = quality.fit(spark.createDataFrame([(1, "a", many), (2, "a", many), (3, "b", rare)], schema))
+    bits = {r.doc_id: r.bits for r in quality.text_bits(spark.createDataFrame([(1, "b", rare), (2, "b", junk)], schema), model, gains).collect()}
+    assert bits[1] < bits[2] / 2
+
+
 def test_hashes_tell_texts_apart():
     assert hashlib.sha256(near_duplicates.shingle_hashes("a b c d e").tobytes()) != hashlib.sha256(near_duplicates.shingle_hashes("a b c d f").tobytes())
