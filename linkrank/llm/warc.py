@@ -146,6 +146,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record and gap of the archives in ``folder``, one row each.
 
+    All files are read, whatever their names, except those that Spark takes as hidden.
     Gaps have record_type 'gap' and null in the other record columns. A revisit
     has no content of its own, but the size and digest of the payload it repeats.
     """
@@ -176,7 +177,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     return files.select("path", "content").mapInArrow(records, kinds)
 
 

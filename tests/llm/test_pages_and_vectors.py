@@ -33,6 +33,20 @@ def test_empty_table_gives_no_records(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "w")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["a.warc.gz", "a.warc"])
+def test_archives_of_any_name_are_read(spark, tmp_path, name):
+    parts = [warc.record_bytes(i, "u", b"payload %d" % i * 30, "0" * 64, None, "1970-01-01T00:00:00Z") for i in range(3)]
+    parts = [gzip.compress(r) for r in parts] if name.endswith(".gz") else parts
+    damaged = bytearray(b"".join(parts))
+    at = len(parts[0]) + len(parts[1]) - 12
+    damaged[at : at + 4] = b"\0\0\0\0"  # deliberately corrupted for the test
+    (tmp_path / name).write_bytes(damaged)
+    (tmp_path / "_SUCCESS").write_bytes(b"")
+    rows = sorted(warc.read_archives(spark, str(tmp_path)).collect(), key=lambda r: r.start)
+    assert [r.record_id for r in rows] == ["<urn:page:0>", None, "<urn:page:2>"]
+    assert [r.record_type for r in rows] == ["response", "gap", "response"]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_goes_on_after_damage(packed):
     records = [warc.record_bytes(i, "u", b"payload %d" % i * 30, "0" * 64, None, "1970-01-01T00:00:00Z") for i in range(5)]
