@@ -197,9 +197,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all columns."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates, with all columns.
+
+    Texts alone decide, so rows may share a doc_id or have none: copies of a text
+    are one group under any ids, and different texts under one id all stay. The row
+    with the smallest doc_id is kept, and one without an id only if no other has one.
+    Every row without words stays.
+    """
+    # The key is written with the rows, since it would not be the same if they were read anew.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = stored(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id"), "row-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(stored(kept.select("_row"), "kept-rows"), "_row", "left_semi").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

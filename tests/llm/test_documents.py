@@ -188,6 +188,18 @@ def test_source_targets_reshare_the_excess():
     assert got["a"] == 20 and got["b"] == pytest.approx(295 * 2 / 3) and got[None] == pytest.approx(295 / 3)
 
 
+def test_repeated_rows_leave_one_text(spark):
+    # Made up for the test: rows that came twice, copies without an id, and two texts under one id.
+    text = [words(80) for _ in range(5)]
+    rows = [(1, text[0]), (1, text[0]), (2, text[1]), (2, text[2]), (None, text[3]), (None, text[3]), (None, text[4]), (7, text[4]), (8, None), (8, None)]
+    distinct = near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    key = lambda r: (r[0] or 0, r[1] or "")
+    expected = sorted([(1, text[0]), (2, text[1]), (2, text[2]), (None, text[3]), (7, text[4]), (8, None), (8, None)], key=key)
+    assert sorted(map(tuple, distinct.collect()), key=key) == expected
+    left = repeated_text.unrepeated_documents(distinct.where("doc_id is not null"))
+    assert sorted(map(tuple, left.collect()), key=key) == [r for r in expected if r[0]]
+
+
 def test_quality_model(spark, data_dir, docs, empty):
     tables = [spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels")]
     held_out = "pmod(xxhash64(doc_id), 4) = 0"
