@@ -19,6 +19,13 @@ from pyspark.sql.types import StructType
 from linkrank.sources import fs
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint folder and read it back, for steps that don't restart."""
+    path = fs.join(fs.checkpoint_root(df.sparkSession), job, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class RoundStore:
     def __init__(self, spark: SparkSession, key: str, base: str | None = None):
         self.spark = spark
