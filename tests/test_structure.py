@@ -1,11 +1,12 @@
 """Graph structure against plain Python on small random graphs, long cycles and hubs."""
 
+import datetime as dt
 import random
 from collections import defaultdict, deque
 
 import pytest
 
-from linkrank.operators import closeness, communities, neighbours, strong
+from linkrank.operators import closeness, communities, neighbours, strong, temporal
 
 draw = random.Random(3)
 
@@ -121,3 +122,44 @@ def test_communities(spark):
     assert all(of[p] == p for p in range(60, 70))
     alone, _ = communities.communities(*frames(spark, []))
     assert {(r.id, r.community) for r in alone.collect()} == {(p, p) for p in range(70)}
+
+
+@pytest.mark.parametrize("edges", GRAPHS)
+def test_core_numbers(spark, edges):
+    near = defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    left, core, k = {p: set(near[p]) for p in range(70)}, {}, 0
+    while left:
+        page = min(left, key=lambda p: len(left[p]))
+        k = max(k, len(left[page]))
+        core[page] = k
+        for other in left.pop(page):
+            left[other].discard(page)
+    found = {r.id: (r.neighbours, r.core) for r in neighbours.core_numbers(*frames(spark, edges)).collect()}
+    assert found == {p: (len(near[p]), core[p]) for p in range(70)}
+
+
+def test_earliest_arrivals(spark):
+    day = lambda d: dt.datetime(2026, 6, 1) + dt.timedelta(days=d)
+    spells = [(1, 2, 5, None), (2, 3, 3, 7), (2, 4, 3, 5)]
+    for _ in range(120):
+        a, b, since = draw.randrange(10, 40), draw.randrange(10, 40), draw.randrange(60)
+        spells.append((a, b, since, draw.choice([None, since + draw.randrange(1, 20)])))
+    want = {1: 0, 10: 0}
+    while True:
+        before = dict(want)
+        for a, b, since, until in spells:
+            if a in want and (until is None or max(want[a], since) < until):
+                want[b] = min(want.get(b, 999), max(want[a], since))
+        if want == before:
+            break
+    rows = [(a, b, day(s), None if u is None else day(u)) for a, b, s, u in spells]
+    frame = spark.createDataFrame(rows, "src BIGINT, dst BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP")
+    starts = spark.createDataFrame([(1,), (10,)], "id BIGINT")
+    found = {r.id: r.reached_at for r in temporal.earliest_arrivals(frame, starts, day(0)).collect()}
+    assert found == {p: day(d) for p, d in want.items()}
+    assert 4 not in found and found[3] == day(5)
+    assert temporal.earliest_arrivals(frame, starts.limit(0), day(0)).count() == 0
