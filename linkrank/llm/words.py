@@ -11,7 +11,7 @@ import pyarrow as pa
 from linkrank.llm.common import SubstringHashes
 
 #: Texts are read in groups of about so many bytes. A longer text makes a group of its own.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 #: Lower case of A-Z; all other bytes stay.
 LOWER = np.arange(256, dtype=np.uint8)
