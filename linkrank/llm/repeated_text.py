@@ -56,7 +56,10 @@ def equal_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     Suffixes are sorted by their first five bytes; then the depth doubles in each
     pass, by the ranks that the suffixes further on have already, and suffixes
     that stand alone drop out. Places near the end are compared as far as data goes.
+    More than 2 ** BITS bytes are an error, as places and ranks would overlap.
     """
+    if len(data) > 1 << BITS:
+        raise ValueError(f"{len(data)} bytes are too many to sort at once")
     n, index, mask = len(data), np.uint64(BITS), np.uint64((1 << BITS) - 1)
     key = np.zeros(n, np.uint64)
     padded = np.append(data, np.zeros(8, np.uint8))
@@ -160,7 +163,8 @@ def _compared(parts: DataFrame) -> DataFrame:
     dealt = dealt.select(pair.alias("pair"), "anchor", "around", "left", "part")
 
     def refined(batches):
-        held, size = [], 0
+        # The last pair begins at held[begun]; the ones before it have ``earlier`` bytes.
+        held, size, begun, earlier = [], 0, 0, 0
 
         def found(rows):
             pairs, names, arounds, lefts, parts = zip(*rows)
@@ -171,9 +175,14 @@ def _compared(parts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > _FLUSH and row[0] != held[-1][0]:
-                    yield found(held)
-                    held, size = [], 0
+                if held and row[0] != held[-1][0]:
+                    if size > _FLUSH:
+                        yield found(held)
+                        held, size = [], 0
+                    begun, earlier = len(held), size
+                if begun and size + len(row[4]) > 1 << BITS:
+                    yield found(held[:begun])
+                    held, size, begun = held[begun:], size - earlier, 0
                 held.append(row)
                 size += len(row[4])
         if held:

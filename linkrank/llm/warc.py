@@ -8,6 +8,8 @@ or version line, goes on from there, and reports the bytes between as a gap.
 
 from __future__ import annotations
 
+import base64
+import contextlib
 import gzip
 import hashlib
 import re
@@ -49,18 +51,50 @@ def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, fir
     return "\r\n".join(head).encode("utf-8") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``at``; None if it is damaged."""
+def _member(data: memoryview, at: int) -> tuple[bytes, int | None, bool]:
+    """What inflates of the gzip member at ``at``, its end (None if that isn't reached), and whether a check failed."""
     inflate, parts, pos = zlib.decompressobj(31), [], at
-    try:
-        while not inflate.eof:
-            if pos >= len(data):
-                return None
+    while not inflate.eof:
+        if pos >= len(data):
+            return b"".join(parts), None, False
+        before = inflate.copy()
+        try:
             parts.append(inflate.decompress(data[pos : pos + _CHUNK]))
-            pos += _CHUNK
-    except zlib.error:
+        except zlib.error:
+            # The error hides what came before it in this piece, so go through it byte by byte.
+            with contextlib.suppress(zlib.error):
+                for i in range(pos, pos + _CHUNK):
+                    parts.append(before.decompress(data[i : i + 1]))
+            return b"".join(parts), None, True
+        pos += _CHUNK
+    return b"".join(parts), min(pos, len(data)) - len(inflate.unused_data), False
+
+
+def _digest_holds(digest: str, block: bytes) -> bool | None:
+    """Whether a block has the digest that its record names; None if it names none of a known kind."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() not in ("sha1", "sha256", "md5"):
         return None
-    return b"".join(parts), min(pos, len(data)) - len(inflate.unused_data)
+    found = hashlib.new(kind.lower(), block, usedforsecurity=False)
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
+
+
+def _before_damage(data: memoryview, at: int, inner: bytes, failed: bool) -> tuple[list, int]:
+    """Good records from the beginning of a damaged member, and where the bytes after them start.
+
+    After a failed check any byte may be wrong, so then only records with a digest count.
+    """
+    found = list(salvage(inner))
+    if failed:
+        found = [x if x[2] and _digest_holds(x[2].get("warc-block-digest", ""), x[3]) else (*x[:2], None, b"") for x in found]
+    while found and found[-1][2] is None:
+        found.pop()
+    if not found:
+        return [], at
+    inflate = zlib.decompressobj(31)
+    inflate.decompress(data[at:], found[-1][1] - 1)  # a byte less, to stop before the checksum
+    end = len(data) - len(inflate.unconsumed_tail)
+    return [(at, end, h, b) for _, _, h, b in found], end
 
 
 def _record(data: bytes | memoryview, at: int) -> tuple[dict, bytes, int] | None:
@@ -80,8 +114,7 @@ def _record(data: bytes | memoryview, at: int) -> tuple[dict, bytes, int] | None
     if bytes(data[end : end + 4]) != b"\r\n\r\n":
         return None
     block = bytes(data[start:end])
-    digest = fields.get("warc-block-digest", "")
-    if digest.startswith("sha256:") and digest[7:] != hashlib.sha256(block).hexdigest():
+    if _digest_holds(fields.get("warc-block-digest", ""), block) is False:
         return None
     return fields, block, end + 4
 
@@ -89,40 +122,45 @@ def _record(data: bytes | memoryview, at: int) -> tuple[dict, bytes, int] | None
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
     """(start, end, headers, block) of each good record, and of each gap with headers None.
 
-    Records in a gzip member carry the member's span. Reading goes on at the next
-    valid member or version line after damage; touching gaps are joined. Empty
-    input gives nothing.
+    Records in a gzip member carry the member's span. Of a damaged or cut-off member,
+    the complete records before the damage are good, and only the rest is a gap.
+    Reading goes on at the next valid member or version line after damage; touching
+    gaps are joined. Empty input gives nothing.
     """
     view, at, gap = memoryview(data), 0, None
     while at < len(data):
-        found, end = [], None
+        found, end, rest = [], None, at
         if view[at : at + 3] == b"\x1f\x8b\x08":
-            if member := _member(view, at):
-                inner, end = member
-                found = [(at, end, h, b) for _, _, h, b in salvage(inner)] if inner else []
+            inner, end, failed = _member(view, at)
+            if end is None:
+                found, rest = _before_damage(view, at, inner, failed)
+            else:
+                found = [(at, end, h, b) for _, _, h, b in salvage(inner)]
         elif view[at : at + 5] == b"WARC/" and (record := _record(view, at)):
             end, found = record[2], [(at, record[2], *record[:2])]
-        if end is None:
-            gap = at if gap is None else gap
-            following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+        if gap is not None and (found or end is not None):
             yield gap, at, None, b""
             gap = None
         yield from found
+        if end is None:
+            gap = rest if gap is None else gap
+            following = _START.search(data, max(at + 1, rest))
+            end = following.start() if following else len(data)
+            if gap == end:
+                gap = None
         at = end
     if gap is not None:
         yield gap, len(data), None, b""
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", records_per_file: int = 10_000) -> None:
+def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", records_per_file: int = 10_000, file_bytes: int = 1 << 29) -> None:
     """Write a record for each row of page_id, url, html below ``folder``.
 
     Null html is an empty payload and null url leaves out the target. Among equal
     payloads of at least 100 bytes the smallest page_id is stored in full and the
     others refer to it; rows that repeat that page_id are stored in full as well.
-    An empty table gives no records.
+    An empty table gives no records. No file has more than ``records_per_file`` records or
+    ``file_bytes`` before compression, unless a single record is larger, since readers load a file at a time.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html.cast("binary"), 256).alias("digest"))
@@ -140,7 +178,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     writer = rows.mapInArrow(members, "member binary").select(F.col("member").cast("string")).write
     writer = writer.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
-    writer.option("maxRecordsPerFile", records_per_file).text(folder)
+    largest = pages.agg(F.max(F.coalesce(F.octet_length("html"), F.lit(0)) + 3 * F.coalesce(F.octet_length("url"), F.lit(0)))).first()[0] or 0
+    writer.option("maxRecordsPerFile", max(1, min(records_per_file, file_bytes // (largest + 1000)))).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

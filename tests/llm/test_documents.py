@@ -118,6 +118,21 @@ def test_suffix_classes():
     assert all(len(c) == 1 for c in classes.values()) and len(set().union(*classes.values())) == len(classes)
 
 
+def test_more_text_than_one_sort_can_hold(spark, monkeypatch):
+    with pytest.raises(ValueError):
+        repeated_text.equal_suffixes(np.zeros((1 << repeated_text.BITS) + 1, np.uint8), 200)
+    monkeypatch.setattr(repeated_text, "SHARD", 8192)
+    rng = np.random.default_rng(1)
+    rows = []
+    for anchor, count in ((1, 400), (2, 400), (3, 400), (4, 400), (5, 5500)):
+        made = [rng.bytes(352) for _ in range(count)]
+        made[-1] = rng.bytes(100) + made[0][100:]  # 252 equal bytes, so 53 equal strings
+        rows += [(anchor, i, 152, part) for i, part in enumerate(made)]
+    parts = spark.createDataFrame(rows, "anchor long, around long, left long, part binary")
+    found = sorted(tuple(r) for r in repeated_text._compared(parts.coalesce(1)).collect())
+    assert found == [(a, i, 0, 52) for a, n in ((1, 400), (2, 400), (3, 400), (4, 400), (5, 5500)) for i in (0, n - 1)]
+
+
 def test_pieces_give_the_tokenizers_ids():
     path, whole = tokenizer("byte_bpe_50k.json")
     word_path, by_word = tokenizer("word_bpe_49k.json")

@@ -47,6 +47,44 @@ def test_archives_of_any_name_are_read(spark, tmp_path, name):
     assert [r.record_type for r in rows] == ["response", "gap", "response"]
 
 
+def archive_of_one_member(count):
+    block = lambda i: b"".join(hashlib.sha256(b"%d %d" % (i, j)).digest() for j in range(40))
+    return b"".join(warc.record_bytes(i, "u", block(i), "0" * 64, None, "1970-01-01T00:00:00Z") for i in range(count))
+
+
+@pytest.mark.parametrize("count", [50, 200])
+@pytest.mark.parametrize("cut", [1, 9, 3000])
+def test_records_before_a_cut_are_kept(count, cut):
+    records = archive_of_one_member(count)
+    packed = gzip.compress(records)
+    found = list(warc.salvage(packed[:-cut]))  # deliberately cut off for the test
+    good = [x[2]["warc-record-id"] for x in found if x[2]]
+    assert good == [f"<urn:page:{i}>" for i in range(len(good))] and len(good) >= count - 1 - cut // 1200
+    assert all(x[2] for x in found[:-1]) and max(x[1] for x in found) <= len(packed) - cut
+
+
+def test_only_checked_records_of_a_damaged_member_are_kept():
+    records = archive_of_one_member(60)
+    for data in (records, records.replace(b"WARC-Block-Digest", b"WARC-Block-Unknown")):
+        packed = bytearray(gzip.compress(data) + gzip.compress(records[: records.index(b"WARC/1.1", 1)]))
+        packed[40_000] ^= 0x55  # deliberately corrupted for the test
+        found = list(warc.salvage(bytes(packed)))
+        blocks = {x[3] for x in warc.salvage(records)}
+        good = [x for x in found if x[2]]
+        assert good[-1][1] == len(packed) and all(x[3] in blocks for x in good)
+        assert len(good) >= 25 if data is records else len(good) == 1
+        assert any(x[2] is None and x[0] <= 40_000 < x[1] for x in found)
+
+
+def test_files_stay_small(spark, tmp_path):
+    rows = [(i, "u", f"{i}" * 5000) for i in range(10, 40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "w"), file_bytes=60_000)
+    sizes = [sum(len(x[3]) for x in warc.salvage(f.read_bytes())) for f in (tmp_path / "w").glob("part-*")]
+    assert len(sizes) >= 6 and max(sizes) <= 60_000
+    assert warc.read_archives(spark, str(tmp_path / "w")).count() == 30
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_salvage_goes_on_after_damage(packed):
     records = [warc.record_bytes(i, "u", b"payload %d" % i * 30, "0" * 64, None, "1970-01-01T00:00:00Z") for i in range(5)]
