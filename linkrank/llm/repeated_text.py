@@ -50,22 +50,26 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, grams[places].view(np.int64), around.view(np.int64)
 
 
-def equal_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_suffixes(data: np.ndarray, length: int, label: np.ndarray | None = None, room: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Places whose next ``length`` bytes occur at another place, and a class number of these bytes.
 
-    Suffixes are sorted by their first five bytes; then the depth doubles in each
-    pass, by the ranks that the suffixes further on have already, and suffixes
-    that stand alone drop out. Places near the end are compared as far as data goes.
+    Suffixes are sorted by their first bytes; then the depth doubles in each pass, by
+    the ranks that the suffixes further on have already, and suffixes that stand alone
+    drop out. Places near the end are compared as far as data goes.
+    With a ``label`` (below 2 ** 27) for each place, only places of one label are
+    compared; labels must be such that places with equal ones still have equal ones
+    any number of bytes further on. Suffixes drop out where ``room`` is below the depth.
     More than 2 ** BITS bytes are an error, as places and ranks would overlap.
     """
     if len(data) > 1 << BITS:
         raise ValueError(f"{len(data)} bytes are too many to sort at once")
     n, index, mask = len(data), np.uint64(BITS), np.uint64((1 << BITS) - 1)
-    key = np.zeros(n, np.uint64)
+    # A key has 43 bits.
+    key, depth = (np.zeros(n, np.uint64), 5) if label is None else (label.astype(np.uint64), 2)
     padded = np.append(data, np.zeros(8, np.uint8))
-    for i in range(5):
+    for i in range(depth):
         key = (key << np.uint64(8)) | padded[i : i + n]
-    rank, active, depth = np.zeros(n + length, np.uint64), np.arange(n), 5
+    rank, active = np.zeros(n + length, np.uint64), np.arange(n)
     parent = np.zeros(n, np.uint64)
     while True:
         packed = np.sort((key << index) | np.arange(len(active), dtype=np.uint64))
@@ -82,6 +86,11 @@ def equal_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
             return active, parent.astype(np.int64)
         step = min(depth, length - depth)
         depth += step
+        if room is not None:
+            fits = room[active] >= depth
+            active, parent = active[fits], parent[fits]
+            if not len(active):
+                return active, parent.astype(np.int64)
         key = (parent << index) | rank[active + step]
 
 
@@ -95,18 +104,13 @@ def repeated_starts(parts: list[bytes], lefts: np.ndarray, groups: np.ndarray):
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(p) for p in parts])
     ends = np.cumsum(sizes)
-    places, ranks = equal_suffixes(data, LENGTH)
-    part = np.searchsorted(ends, places, "right")
-    before = lefts[part] - (places - ends[part] + sizes[part])
-    inside = (before >= 0) & (places + LENGTH <= ends[part])
-    part, before, ranks = part[inside], before[inside], ranks[inside]
-    order = np.lexsort((before, groups[part], ranks))
-    part, before, ranks = part[order], before[order], ranks[order]
-    same = (ranks[1:] == ranks[:-1]) & (before[1:] == before[:-1]) & (groups[part[1:]] == groups[part[:-1]])
-    again = np.append(same, False) | np.append(False, same)
-    part, before = part[again], before[again]
-    order = np.lexsort((before, part))
-    part, before = part[order], before[order]
+    # Where each byte stands before its part's anchor, and how far it is from the part's end.
+    before = np.repeat(lefts + ends - sizes, sizes) - np.arange(len(data))
+    room = np.repeat(ends, sizes) - np.arange(len(data))
+    places, _ = equal_suffixes(data, LENGTH, np.repeat(groups, sizes) * (2 * LENGTH) + before + LENGTH, room)
+    places = places[before[places] >= 0]
+    part, before = np.searchsorted(ends, places, "right"), before[places]
+    part, before = np.divmod(np.sort(part * LENGTH + before), LENGTH)
     edge = np.append(True, (part[1:] != part[:-1]) | (before[1:] != before[:-1] + 1)) if len(part) else np.empty(0, bool)
     last = np.append(edge[1:], True) if len(part) else edge
     return part[edge], before[edge], before[last]
