@@ -53,11 +53,6 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
     return merged.select("src", "dst", F.col("d.last_seen").alias("last_seen"), F.col("d.removed").alias("removed"))
 
 
-def merge_decisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two decision tables."""
-    return latest_decisions(stored.unionByName(batch))
-
-
 def link_spells(links: DataFrame) -> DataFrame:
     """src, dst, valid_from, valid_to of every time span in which a pair was live.
 

@@ -2,9 +2,9 @@
 
 Each job reads its source as a file stream, processes every micro-batch with
 ``foreachBatch`` and keeps its progress in a streaming checkpoint, so a job
-started again after a stop continues where it ended. The batch writers are
-idempotent: a batch replayed after a stop finds its rows already present (or
-its version already committed) and changes nothing.
+started again after a stop continues where it ended. Aggregations live in Spark's
+own stream state; every batch appends the rows that it changed, and readers take
+the latest row of a key. A batch repeated after a stop therefore changes nothing.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from linkrank.operators.rank import run_rank
 from linkrank.operators.rounds import RoundStore
 from linkrank.operators.steps import carried_ranks, vertices
 from linkrank.sources import fs, tables
-from linkrank.streaming.keyed_table import KeyedTable
 
-DECISIONS_SCHEMA = "src BIGINT, dst BIGINT, last_seen TIMESTAMP, removed BOOLEAN"
-DEGREE_SCHEMA = "src BIGINT, out_degree BIGINT"
+DECISIONS_SCHEMA = "src BIGINT, dst BIGINT, last_seen TIMESTAMP, removed BOOLEAN, batch BIGINT"
+DEGREE_SCHEMA = "src BIGINT, out_degree BIGINT, batch BIGINT"
 HOURLY_SCHEMA = "window_start TIMESTAMP, dst BIGINT, links BIGINT"
 LOG_COLUMNS = ("link_id", "src", "dst", "op", "fetched_at", "ingested_at")
 QUARANTINE_SCHEMA = "link_id BIGINT, src BIGINT, dst BIGINT, op STRING, fetched_at TIMESTAMP, ingested_at TIMESTAMP"
@@ -41,10 +40,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return reader.parquet(path + "*")
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now through ``handler`` and stop."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -90,84 +90,64 @@ def link_stream_ingest(spark: SparkSession, base_dir: str, out: str | None = Non
     return ingest_link_log(spark, stream_table(spark, base_dir, "web_links"), out)
 
 
-def batch_decisions(batch: DataFrame) -> DataFrame:
-    return L.link_decisions(batch.select("src", "dst", "op", "fetched_at"))
+def changed_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that the batches of a job have written to ``path``; none before the first batch."""
+    if not fs.list_names(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def decisions_table(spark: SparkSession, out: str) -> KeyedTable:
-    return KeyedTable(spark, fs.join(out, "decisions"), DECISIONS_SCHEMA, L.latest_decisions)
+def live_links(spark: SparkSession, out: str) -> DataFrame:
+    """src, dst and last_seen of the live edges that ``out`` holds."""
+    decisions = changed_rows(spark, fs.join(out, "decisions"), DECISIONS_SCHEMA)
+    return L.latest_decisions(decisions).where(~F.col("removed")).select("src", "dst", "last_seen")
 
 
-def _summed(*keys: str, total: str):
-    # Rows that add up to nothing can go: without them every later sum is the same.
-    return lambda rows: rows.groupBy(*keys).agg(F.sum(total).alias(total)).where(F.col(total) != 0)
+def maintain_live_links(spark: SparkSession, stream: DataFrame, out: str, after=None) -> DataFrame:
+    """Keep the latest add/del decision of every pair, and return the live edges.
 
-
-def maintain_live_links(spark: SparkSession, stream: DataFrame, out: str, before=None, after=None) -> KeyedTable:
-    """Keep the latest add/del decision of every pair in a keyed table.
-
-    Removals are kept as tombstones so that a late 'add' cannot revive a
-    pair removed by a later 'del'. ``before(batch, batch_id, table)`` and
-    ``after(batch_id, table)`` run around each update, again if a batch is replayed.
+    Spark's stream state holds the decisions, so a batch writes only the pairs it
+    touches. Removals are written too: a late 'add' cannot revive a pair removed by
+    a later 'del'. A batch that is repeated after a stop writes the same decisions
+    again, which changes nothing. ``after(batch_id)`` runs once a batch is written.
     """
-    table = decisions_table(spark, out)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if before is not None:
-            before(batch, batch_id, table)
-        table.upsert(batch_decisions(batch), batch_id)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(fs.join(out, "decisions"))
         if after is not None:
-            after(batch_id, table)
-
-    run_to_end(stream, handle, fs.join(out, "_checkpoint"))
-    return table
-
+            after(batch_id)
 
-def live_from(table: KeyedTable) -> DataFrame:
-    return table.read().where(~F.col("removed")).select("src", "dst", "last_seen")
+    run_to_end(L.link_decisions(stream), handle, fs.join(out, "_checkpoint"), "update")
+    return live_links(spark, out)
 
 
 def stream_current_links(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """The live edge table, maintained from the link stream batch by batch."""
     out = out or fs.fresh_folder(spark, "stream_current_links")
-    return live_from(maintain_live_links(spark, stream_table(spark, base_dir, "web_links"), out))
+    return maintain_live_links(spark, stream_table(spark, base_dir, "web_links"), out)
 
 
-def maintain_out_degree(spark: SparkSession, stream: DataFrame, out: str) -> KeyedTable:
-    """Live out-degree per source, updated from the change each batch makes.
+def maintain_out_degree(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """Live out-degree per source; each batch counts the sources of its pairs again."""
+    degrees = fs.join(out, "degrees")
 
-    For the pairs a batch touches, the old and new decisions give a +1/-1
-    change per source, which is added to the degree table. The degree update
-    commits before the decision update, so a replayed batch never counts a
-    change twice.
-    """
-    degrees = KeyedTable(spark, fs.join(out, "degrees"), DEGREE_SCHEMA, _summed("src", total="out_degree"))
+    def count_again(batch_id: int) -> None:
+        decisions = changed_rows(spark, fs.join(out, "decisions"), DECISIONS_SCHEMA)
+        touched = decisions.where(F.col("batch") == batch_id).select("src").distinct()
+        # Counting before the join sends one row of a source, not its links.
+        counts = live_links(spark, out).join(touched, "src", "left_semi").groupBy("src").agg(F.count("*").alias("out_degree"))
+        counts = touched.join(counts, "src", "left").na.fill(0, ["out_degree"])
+        counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(degrees)
 
-    def before(batch: DataFrame, batch_id: int, table: KeyedTable) -> None:
-        if degrees.committed(batch_id) or table.committed(batch_id):
-            return
-        new = batch_decisions(batch)
-        old = table.read().join(new.select("src", "dst"), ["src", "dst"], "left_semi")
-        merged = L.merge_decisions(old, new)
-        was = old.select("src", "dst", (~F.col("removed")).cast("long").alias("was"))
-        now = merged.select("src", "dst", (~F.col("removed")).cast("long").alias("now"))
-        delta = (
-            now.join(was, ["src", "dst"], "left")
-            .groupBy("src")
-            .agg(F.sum(F.col("now") - F.coalesce("was", F.lit(0))).alias("out_degree"))
-            .where(F.col("out_degree") != 0)
-        )
-        degrees.upsert(delta, batch_id)
-
-    maintain_live_links(spark, stream, out, before=before)
-    return degrees
+    maintain_live_links(spark, stream, out, after=count_again)
+    latest = changed_rows(spark, degrees, DEGREE_SCHEMA).groupBy("src").agg(F.max_by("out_degree", "batch").alias("out_degree"))
+    return latest.where("out_degree > 0")
 
 
 def stream_out_degree(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Live out-degree of every source with live edges, kept up to date from the stream."""
     out = out or fs.fresh_folder(spark, "stream_out_degree")
-    degrees = maintain_out_degree(spark, stream_table(spark, base_dir, "web_links"), out)
-    return degrees.read().select("src", F.col("out_degree").cast("bigint"))
+    return maintain_out_degree(spark, stream_table(spark, base_dir, "web_links"), out)
 
 
 def hourly_in_links(spark: SparkSession, stream: DataFrame, out: str, allowed_lateness_hours: int = 24) -> DataFrame:
@@ -175,40 +155,26 @@ def hourly_in_links(spark: SparkSession, stream: DataFrame, out: str, allowed_la
 
     A row counts when its op is 'add', both ends are known, and it was
     ingested at most ``allowed_lateness_hours`` after its hour ended; copies
-    of a link_id count once. Counts are added into a keyed table, so the
+    of a link_id count once. Lateness is judged by the row alone, so the
     result does not depend on how the stream is cut into batches.
     """
-    counts = KeyedTable(spark, fs.join(out, "counts"), HOURLY_SCHEMA, _summed("window_start", "dst", total="links"))
-    seen = KeyedTable(spark, fs.join(out, "seen"), "link_id BIGINT", DataFrame.distinct)
     hour = F.lit(MICROS_PER_HOUR)
+    start = F.timestamp_micros(F.floor(F.unix_micros("fetched_at") / hour) * hour)
+    in_time = F.unix_micros("ingested_at") <= F.unix_micros("window_start") + hour + F.lit(allowed_lateness_hours) * hour
+    added = stream.where((F.col("op") == "add") & F.col("src").isNotNull() & F.col("dst").isNotNull())
+    fresh = added.withColumn("window_start", start).where(in_time).select("link_id", "window_start", "dst").dropDuplicates(["link_id"])
+    counts = fs.join(out, "counts")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if counts.committed(batch_id) and seen.committed(batch_id):
-            return
-        start = F.timestamp_micros(F.floor(F.unix_micros("fetched_at") / hour) * hour)
-        rows = (
-            batch.where((F.col("op") == "add") & F.col("src").isNotNull() & F.col("dst").isNotNull())
-            .withColumn("window_start", start)
-            .where(
-                F.unix_micros("ingested_at")
-                <= F.unix_micros("window_start") + hour + F.lit(allowed_lateness_hours) * hour
-            )
-            .dropDuplicates(["link_id"])
-        )
-        known = seen.read()
-        fresh = rows.join(known, "link_id", "left_anti")
-        per_key = fresh.groupBy("window_start", "dst").agg(F.count(F.lit(1)).alias("links"))
-
-        # Counts commit first; the seen set second, so a replay between the two
-        # recomputes the same fresh rows and only completes the seen set.
-        counts.upsert(per_key, batch_id)
-        seen.upsert(fresh.select("link_id"), batch_id)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("append").parquet(counts)
 
-    run_to_end(stream, handle, fs.join(out, "_checkpoint"))
-    return counts.read()
+    run_to_end(fresh.groupBy("window_start", "dst").agg(F.count("*").alias("links")), handle, fs.join(out, "_checkpoint"), "update")
+    # A count only grows, so the largest is the last.
+    return changed_rows(spark, counts, HOURLY_SCHEMA).groupBy("window_start", "dst").agg(F.max("links").alias("links"))
 
 
 def stream_in_link_counts_hourly(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """New links into each page by the hour of their fetch, at most one day late."""
     out = out or fs.fresh_folder(spark, "stream_in_link_counts_hourly")
     return hourly_in_links(spark, stream_table(spark, base_dir, "web_links"), out)
 
@@ -241,18 +207,18 @@ def rank_refresh(spark: SparkSession, stream: DataFrame, pages: DataFrame, out:
     """
     ranks = RoundStore(spark, "ranks", out)
 
-    def refresh(number: int, table: KeyedTable) -> None:
+    def refresh(number: int) -> None:
         if ranks.finished(f"round-{number:05d}") is not None:
             return
-        edges = live_from(table).select("src", "dst")
+        edges = live_links(spark, out).select("src", "dst")
         last = ranks.load(f"round-{ranks.last_round():05d}")
         start = None if last is None else carried_ranks(vertices(edges, pages=pages), last)
         result = run_rank(spark, edges, pages, iterations=most_rounds, tolerance=change, start=start, job="rank_refresh")
         ranks.save(f"round-{number:05d}", result.ranks, {"rounds": result.rounds})
 
-    table = maintain_live_links(spark, stream, out, after=lambda batch_id, table: refresh(batch_id + 1, table))
+    maintain_live_links(spark, stream, out, after=lambda batch_id: refresh(batch_id + 1))
     if not ranks.last_round():
-        refresh(0, table)  # no links yet
+        refresh(0)  # no links yet
     return ranks
 
 
@@ -272,16 +238,16 @@ def upsert_merge(spark: SparkSession, links: DataFrame, out: str, start: str = "
     remembers how far ingested_at has been merged, and the next run goes on from
     there; merging a row twice changes nothing.
     """
-    table = decisions_table(spark, out)
     marker = fs.join(out, "merged.json")
     micros = F.unix_micros("ingested_at")
     rows = links.select("src", "dst", "op", "fetched_at", "ingested_at")
     last = rows.agg(F.max(micros)).first()[0]
     if last is None:
-        return live_from(table)
+        return live_links(spark, out)
 
     def merge(batch: DataFrame, upto: int) -> None:
-        table.upsert(batch_decisions(batch), table.manifest()["version"] + 1)
+        decisions = L.link_decisions(batch).withColumn("batch", F.lit(upto).cast("long"))
+        decisions.write.mode("append").parquet(fs.join(out, "decisions"))
         fs.write_json(spark, marker, {"upto": min(upto, last)})
 
     done = fs.read_json(spark, marker)
@@ -294,7 +260,7 @@ def upsert_merge(spark: SparkSession, links: DataFrame, out: str, start: str = "
         high = low + batch_days * 86_400_000_000
         merge(rows.where((micros >= F.lit(low)) & (micros < F.lit(high))), high)
         low = high
-    return live_from(table)
+    return live_links(spark, out)
 
 
 def link_upsert_merge(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

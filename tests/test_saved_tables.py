@@ -1,4 +1,4 @@
-"""Tables and ranks that grow batch by batch, link history, and ranks of a folder of files."""
+"""Links and ranks that grow batch by batch, link history, and ranks of a folder of files."""
 
 import datetime as dt
 
@@ -13,29 +13,10 @@ from linkrank.plans.dumps import rank_edge_files
 from linkrank.plans.link_log import link_history
 from linkrank.sources.text_io import read_text_files
 from linkrank.streaming import jobs
-from linkrank.streaming.keyed_table import KeyedTable
 
 LOG = "link_id BIGINT, src BIGINT, dst BIGINT, op STRING, fetched_at TIMESTAMP, ingested_at TIMESTAMP"
 
 
-def summed(rows):
-    return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def test_a_small_batch_writes_a_small_run(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT, n BIGINT", summed)
-    assert table.read().count() == 0
-    assert table.upsert(spark.range(1000).select("id", F.lit(1).cast("long").alias("n")), 0)
-    large = table.manifest()["runs"]
-    for version in range(1, 9):
-        assert table.upsert(spark.range(3).select("id", F.lit(1).cast("long").alias("n")), version)
-        assert not table.upsert(spark.range(3).select("id", F.lit(1).cast("long").alias("n")), version)
-    runs = table.manifest()["runs"]
-    assert runs[0] == large[0] and sum(r["rows"] for r in runs[1:]) < 20
-    got = {r.id: r.n for r in table.read().collect()}
-    assert got == {i: 9 if i < 3 else 1 for i in range(1000)}
-
-
 def link_files(spark, folder, batches):
     """One file of made-up link rows (src, dst, op) for each batch, oldest first."""
     day = dt.datetime(2026, 6, 1)
@@ -48,6 +29,14 @@ def link_files(spark, folder, batches):
     return spark.readStream.schema(LOG).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
+def test_a_small_batch_writes_few_rows(spark, tmp_path):
+    batches = [[(i, i + 1, "add") for i in range(1000)], [(1, 2, "del"), (2, 3, "add")], [(5000, 1, "add")]]
+    live = jobs.maintain_live_links(spark, link_files(spark, str(tmp_path / "in"), batches), str(tmp_path / "out"))
+    assert live.count() == 1000
+    written = jobs.changed_rows(spark, str(tmp_path / "out" / "decisions"), jobs.DECISIONS_SCHEMA).groupBy("batch").count()
+    assert {r.batch: r["count"] for r in written.collect()} == {0: 1000, 1: 2, 2: 1}
+
+
 def test_refreshed_ranks_follow_the_graph(spark, tmp_path):
     first = [(i, (i * i + k) % 13, "add") for i in range(40) for k in (1, 2, 5)]
     batches = [first, [(30, 17, "add"), (31, 4, "del"), (60, 2, "add")], [(60, 2, "del")]]

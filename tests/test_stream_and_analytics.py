@@ -46,14 +46,44 @@ def test_stream_live_links_and_degrees_equal_batch(spark, tmp_path):
     expected = L.current_links(log)
     stream = split_stream(spark, log, str(tmp_path / "src"))
     degrees = jobs.maintain_out_degree(spark, stream, str(tmp_path / "out"))
-    live = jobs.live_from(jobs.decisions_table(spark, str(tmp_path / "out")))
+    live = jobs.live_links(spark, str(tmp_path / "out"))
     assert rows(live, "src", "dst", "last_seen") == rows(expected, "src", "dst", "last_seen")
     exp_deg = expected.groupBy("src").agg(F.count("*").alias("out_degree"))
-    assert rows(degrees.read(), "src", "out_degree") == rows(exp_deg, "src", "out_degree")
+    assert rows(degrees, "src", "out_degree") == rows(exp_deg, "src", "out_degree")
     # Running again over the same checkpoint changes nothing.
     same = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "src"))
     again = jobs.maintain_out_degree(spark, same, str(tmp_path / "out"))
-    assert rows(again.read(), "src", "out_degree") == rows(exp_deg, "src", "out_degree")
+    assert rows(again, "src", "out_degree") == rows(exp_deg, "src", "out_degree")
+
+
+def test_hourly_counts_for_any_cut_of_the_stream(spark, tmp_path):
+    log = made_up_log(spark)
+    want, seen = {}, set()
+    for r in log.collect():
+        hour = r.fetched_at.replace(minute=0, second=0, microsecond=0)
+        late = r.ingested_at > hour + dt.timedelta(hours=25)
+        if r.op == "add" and r.src is not None and not late and r.link_id not in seen:
+            seen.add(r.link_id)
+            want[hour, r.dst] = want.get((hour, r.dst), 0) + 1
+    for pieces in (1, 5):
+        stream = split_stream(spark, log, str(tmp_path / f"src{pieces}"), pieces)
+        got = jobs.hourly_in_links(spark, stream, str(tmp_path / f"out{pieces}")).collect()
+        assert {(r.window_start, r.dst): r.links for r in got} == want
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    log, out = made_up_log(spark), tmp_path / "out"
+    stream = lambda: spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "src"))
+    split_stream(spark, log, str(tmp_path / "src"))
+    want = rows(jobs.maintain_out_degree(spark, stream(), str(out)), "src", "out_degree")
+    before = jobs.changed_rows(spark, str(out / "decisions"), jobs.DECISIONS_SCHEMA).count()
+    # Without its commit, the last batch counts as not done.
+    commits = out / "_checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    assert rows(jobs.maintain_out_degree(spark, stream(), str(out)), "src", "out_degree") == want
+    assert jobs.changed_rows(spark, str(out / "decisions"), jobs.DECISIONS_SCHEMA).count() > before
 
 
 def test_upsert_merge_any_slicing(spark, tmp_path):
