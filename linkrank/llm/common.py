@@ -20,18 +20,38 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return fs.join(fs.checkpoint_root(spark), "linkrank-llm", f"{name}-{uuid.uuid4().hex}")
 
 
+#: With this setting, Spark removes the shuffle files of a write as soon as it ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders that ``stored`` has made in this process, by name.
+_FOLDERS: dict[str, str] = {}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
     Later steps then start from files, which outlive lost executors, and a join
     on the result can split skewed keys, since no aggregation stands before it.
+    What was shuffled for it is not needed again and leaves the executors' disks.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    _FOLDERS[path.rsplit("/", 1)[1]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` returned, once no later step reads them."""
+    for df in tables:
+        for name in {path.split("/")[-2] for path in df.inputFiles()} & _FOLDERS.keys():
+            fs.delete_own(df.sparkSession, _FOLDERS.pop(name))
+
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = {}
 

@@ -23,10 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import SubstringHashes, mixed, stored, table
+from linkrank.llm.common import SubstringHashes, discard, mixed, stored, table
 
 #: So many of the most frequent words and pairs are held by every task; all others are looked up in shards.
-FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 16, 1 << 18
+FREQUENT = 1 << 20
+#: The counts of so many frequent words go to every task, so that only pairs with a rarer word are shuffled to meet theirs.
+FREQUENT_WORDS = 1 << 17
 #: Every task holds a filter of two to this power bits, which spares most lookups of what is not in the table.
 FILTER_BITS = 27
 _SLICE = 1 << 16
@@ -156,7 +158,7 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
 
 def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
-    """The model of the texts, and its whole table (key, gain).
+    """The model of the texts, and its whole table (key, gain, and n, how often the key occurs).
 
     Texts without any pair give a model in which all words are equally likely.
     """
@@ -183,24 +185,28 @@ def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
             before, after = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "after"))
             yield pa.RecordBatch.from_arrays([pa.array(pair_keys(before, after).view(np.int64)), *batch.columns[2:]], ["key", *batch.schema.names[2:]])
 
-    def of_words(shares):
-        return shares.select(F.col("word").alias("key"), (F.log2(F.col("alone") / unseen) + F.col("left")).cast("float").alias("gain"))
-
-    def of_pairs(pairs):
-        rows = pairs.join(shares.select(F.col("word").alias("before"), "freed"), "before").join(shares.select(F.col("word").alias("after"), "alone"), "after")
-        gain = F.log2(1 + (F.col("n") - by_count("n", off)) / (F.col("freed") * F.col("alone")))
-        return rows.select("before", "after", gain.cast("float").alias("gain")).mapInArrow(keyed, "key long, gain float")
-
+    def met(pairs, words, how):
+        """The pairs with what is freed by their first word, and what their second has alone."""
+        first = words.select(F.col("word").alias("before"), "freed")
+        second = words.select(F.col("word").alias("after"), "alone")
+        return pairs.join(how(first), "before", "left").join(how(second), "after", "left")
+
+    frequent = stored(most_frequent(shares.where("n > 0"), FREQUENT_WORDS), "frequent-words")
+    quick = met(pairs, frequent, F.broadcast)
+    both = F.col("freed").isNotNull() & F.col("alone").isNotNull()
+    rows = quick.where(both).unionByName(met(quick.where(~both).select("before", "after", "n"), shares, lambda words: words))
+    gain = F.log2(1 + (F.col("n") - by_count("n", off)) / (F.col("freed") * F.col("alone")))
+    of_pairs = rows.select("before", "after", gain.cast("float").alias("gain"), "n")
+    of_words = shares.select(F.col("word").alias("key"), (F.log2(F.col("alone") / unseen) + F.col("left")).cast("float").alias("gain"), "n")
     # Nothing follows the last word of a text, so what it leaves to other words is taken back.
-    contexts = shares.where("n > 0")
-    last = contexts.select(F.col("word").alias("before"), F.lit(0).cast("long").alias("after"), (-F.col("left")).cast("float").alias("gain"))
-    gains = of_words(shares).unionByName(of_pairs(pairs)).unionByName(last.mapInArrow(keyed, "key long, gain float"))
-    ends = last.select("before", "after").unionByName(pairs.select("before", "after"))
-    known = key_filter(shares.select(F.col("word").alias("key")).unionByName(ends.mapInArrow(keyed, "key long")))
-    frequent = of_words(most_frequent(contexts, FREQUENT_WORDS)).unionByName(of_pairs(most_frequent(pairs, FREQUENT_PAIRS))).toPandas()
-    keys, gain = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["gain"].to_numpy(np.float32)
+    last = shares.where("n > 0").select(F.col("word").alias("before"), F.lit(0).cast("long").alias("after"), (-F.col("left")).cast("float").alias("gain"), F.lit(1).cast("long").alias("n"))
+    gains = stored(of_words.unionByName(of_pairs.unionByName(last).mapInArrow(keyed, "key long, gain float, n long")), "gains")
+    discard(pairs, words, frequent)
+
+    held = most_frequent(gains.where("n > 0"), FREQUENT).select("key", "gain").toPandas()
+    keys, gain = held["key"].to_numpy(np.int64).view(np.uint64), held["gain"].to_numpy(np.float32)
     order = np.argsort(keys)
-    return WordModel(float(np.log2(unseen)), keys[order], gain[order], known), gains
+    return WordModel(float(np.log2(unseen)), keys[order], gain[order], key_filter(gains.select("key"))), gains
 
 
 _ROWS = "name long, sums binary, doc_id array<long>, lang array<string>, words array<long>, bits array<double>"
@@ -290,7 +296,7 @@ def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
             bits[: len(gain)] -= gain
         return pa.table({"doc_id": doc_id, "lang": lang, "words": words, "bits": bits})
 
-    asked = docs.select("doc_id", "lang", "text").mapInArrow(dealt, sent).unionByName(gains.mapInArrow(tabled, sent))
+    asked = docs.select("doc_id", "lang", "text").mapInArrow(dealt, sent).unionByName(gains.select("key", "gain").mapInArrow(tabled, sent))
     found = asked.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(looked_up, _ROWS)
     return found.groupBy("name").applyInArrow(summed, "doc_id long, lang string, words long, bits double")
 
@@ -315,6 +321,7 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fitted = F.broadcast(fitted) if trusted.count() <= BROADCAST_IDS else fitted
     model, gains = fit(docs.select("doc_id", "text").join(fitted, "doc_id", "left_semi"))
     scores = stored(text_bits(docs, model, gains), "text-bits")
+    discard(gains)
     good = scores.where("words > 0").join(trusted.where(held_out), "doc_id", "left_semi")
     mean = good.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0
     perplexity = F.when(F.col("words") > 0, F.pow(F.lit(2.0), (F.col("bits") + ADDED * mean) / (F.col("words") + ADDED)))

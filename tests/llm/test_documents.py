@@ -228,8 +228,8 @@ def test_quality_model(spark, data_dir, docs, empty):
 
 
 def test_quality_scores_by_probabilities_that_sum_to_one(docs, monkeypatch):
-    monkeypatch.setattr(quality, "FREQUENT_WORDS", 100)  # all others are looked up in the shards
-    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 1500)
+    monkeypatch.setattr(quality, "FREQUENT_WORDS", 100)  # pairs with any other word are joined with its counts
+    monkeypatch.setattr(quality, "FREQUENT", 1600)  # all others are looked up in the shards
     model, gains = quality.fit(docs)
     gain = {r.key % (1 << 64): r.gain for r in gains.collect()}
     assert 0 < len(model.keys) <= 1600 < len(gain)
