@@ -203,8 +203,8 @@ def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
     gains = stored(of_words.unionByName(of_pairs.unionByName(last).mapInArrow(keyed, "key long, gain float, n long")), "gains")
     discard(pairs, words, frequent)
 
-    held = most_frequent(gains.where("n > 0"), FREQUENT).select("key", "gain").toPandas()
-    keys, gain = held["key"].to_numpy(np.int64).view(np.uint64), held["gain"].to_numpy(np.float32)
+    held = most_frequent(gains.where("n > 0"), FREQUENT).select("key", "gain").toArrow()
+    keys, gain = held["key"].to_numpy().view(np.uint64), held["gain"].to_numpy()
     order = np.argsort(keys)
     return WordModel(float(np.log2(unseen)), keys[order], gain[order], key_filter(gains.select("key"))), gains
 
