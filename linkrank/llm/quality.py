@@ -16,10 +16,11 @@ in it adds nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ FREQUENT_WORDS = 1 << 17
 #: Every task holds a filter of two to this power bits, which spares most lookups of what is not in the table.
 FILTER_BITS = 27
 _SLICE = 1 << 16
+#: Documents are scored in so many rounds, since what a round sends to the shards lies on the executors' disks until it ends.
+ROUNDS = 2
+#: Inside a shard, keys go by so many of their bytes. Of a million keys there, one in a million others is taken for one of them.
+_KEY_BYTES = 5
 #: One in so many trusted documents is kept from the model, to set the thresholds.
 HELD_OUT = 5
 #: Documents pass up to this quantile of the held-out ones of their language, times the margin.
@@ -98,6 +103,18 @@ def lookup(keys: np.ndarray, gains: np.ndarray, asked: np.ndarray) -> tuple[np.n
     return there, gains[at[there]]
 
 
+def shortened(keys: np.ndarray) -> bytes:
+    """The low bytes of keys."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes()
+
+
+def restored(data: bytes) -> np.ndarray:
+    """Keys from their low bytes; the others are 0."""
+    keys = np.zeros((len(data) // _KEY_BYTES, 8), np.uint8)
+    keys[:, :_KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _KEY_BYTES)
+    return keys.view(np.uint64).ravel()
+
+
 def count_pairs(docs: DataFrame) -> DataFrame:
     """before, after (hashes) and n of every pair of neighbouring words of the texts."""
 
@@ -151,9 +168,11 @@ def key_filter(keys: DataFrame) -> np.ndarray:
         for at, bits in held.items():
             yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([bits.tobytes()], pa.binary())], ["at", "bits"])
 
+    slices = stored(keys.mapInArrow(marked, "at long, bits binary").repartition("at").mapInArrow(merged, "at long, bits binary"), "key-filter")
     out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in keys.mapInArrow(marked, "at long, bits binary").repartition("at").mapInArrow(merged, "at long, bits binary").collect():
+    for row in slices.collect():
         out[row["at"] : row["at"] + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    discard(slices)
     return out
 
 
@@ -218,16 +237,16 @@ def _batch(rows: list[tuple], types: list, schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [x.split()[0] for x in schema.split(", ")])
 
 
-def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
+def text_bits(docs: DataFrame, model: WordModel | Broadcast, gains: DataFrame) -> DataFrame:
     """doc_id, lang, words and bits (negative log2 probability) of every row of ``docs``.
 
     Null and empty texts have no words and 0 bits. Documents are read in groups.
     A group sends each shard the keys to look up there; the shard returns one sum
     for each document of the group.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    held = model if isinstance(model, Broadcast) else docs.sparkSession.sparkContext.broadcast(model)
     shards = SHARDS * (1 + docs.count() // 1_000_000)
-    shard_of = lambda keys: ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int32)
+    shard_of = lambda keys: ((keys >> np.uint64(8 * _KEY_BYTES)) % np.uint64(shards)).astype(np.int32)
     sent = "part int, kind int, keys binary, places binary, " + _ROWS
     sent_types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), *_TYPES]
 
@@ -253,7 +272,7 @@ def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
                 if len(part):
                     # Steps from document to document are small numbers, which compress well.
                     steps = np.diff(place[part], prepend=0).astype(np.uint16)
-                    rows.append((i, 1, keys[part].tobytes(), steps.tobytes(), name, None, None, None, None, None))
+                    rows.append((i, 1, shortened(keys[part]), steps.tobytes(), name, None, None, None, None, None))
             yield _batch(rows, sent_types, sent)
 
     def tabled(batches):
@@ -262,7 +281,7 @@ def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
             shard = shard_of(keys)
             order = np.argsort(shard, kind="stable")
             ends = np.cumsum(np.bincount(shard, minlength=shards))
-            rows = [(i, 0, keys[part].tobytes(), gain[part].tobytes(), *[None] * 6) for i, part in enumerate(np.split(order, ends[:-1])) if len(part)]
+            rows = [(i, 0, shortened(keys[part]), gain[part].tobytes(), *[None] * 6) for i, part in enumerate(np.split(order, ends[:-1])) if len(part)]
             yield _batch(rows, sent_types, sent)
 
     def looked_up(batches):
@@ -278,10 +297,10 @@ def text_bits(docs: DataFrame, model: WordModel, gains: DataFrame) -> DataFrame:
                     rows.append(row[4:])
                 else:
                     if keys is None:
-                        keys, gains = (np.frombuffer(b"".join(x[i] for x in parts), t) for i, t in enumerate((np.uint64, np.float32)))
+                        keys, gains = restored(b"".join(x[0] for x in parts)), np.frombuffer(b"".join(x[1] for x in parts), np.float32)
                         order = np.argsort(keys)
                         keys, gains, parts = keys[order], gains[order], []
-                    known, gain = lookup(keys, gains, np.frombuffer(row[2], np.uint64))
+                    known, gain = lookup(keys, gains, restored(row[2]))
                     sums = np.bincount(np.cumsum(np.frombuffer(row[3], np.uint16))[known], gain)
                     rows.append((row[4], sums.astype(np.float32).tobytes(), None, None, None, None))
             yield _batch(rows, _TYPES, _ROWS)
@@ -320,7 +339,10 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # So few ids go to every task, which spares a shuffle of the texts.
     fitted = F.broadcast(fitted) if trusted.count() <= BROADCAST_IDS else fitted
     model, gains = fit(docs.select("doc_id", "text").join(fitted, "doc_id", "left_semi"))
-    scores = stored(text_bits(docs, model, gains), "text-bits")
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    turn = F.pmod(F.xxhash64("doc_id", F.lit("turn")), F.lit(ROUNDS))
+    scores = reduce(DataFrame.unionByName, [stored(text_bits(docs.where(turn == i), held, gains), "text-bits") for i in range(ROUNDS)])
+    held.destroy()
     discard(gains)
     good = scores.where("words > 0").join(trusted.where(held_out), "doc_id", "left_semi")
     mean = good.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0
