@@ -88,6 +88,17 @@ def test_text_probabilities(docs):
     assert sum(r.score for r in held_out) > 1.2 * sum(r.base_score for r in held_out)
 
 
+def test_frequent_words_keep_their_probability(spark):
+    # Made-up words, of which a few are very frequent.
+    draw = np.random.default_rng(3)
+    words = sorted({"".join(draw.choice(list("etaoinshr"), draw.integers(1, 9))) for _ in range(3000)})
+    n = [int(200000 / (1 + i)) for i in draw.permutation(len(words))]
+    counts = spark.createDataFrame(list(zip(range(1, len(words) + 1), words, n)), "key long, word string, n long")
+    total = sum(n)
+    lost = sum(r.n * (math.log2(r.n / total) - r.logp / math.log(2)) for r in text_model.word_probabilities(counts).collect()) / total
+    assert 0 <= lost < 0.1
+
+
 def test_text_probabilities_without_training_text(docs):
     found = text_model.text_probabilities(docs, F.lit(None).cast("boolean")).collect()
     assert {(r.n_known, r.train_tokens, r.base_score) for r in found} == {(0, 0, 0.0)}
