@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
-from linkrank.plans import analytics
+from linkrank.plans import analytics, models
 from linkrank.streaming import jobs
 
 T0 = dt.datetime(2026, 6, 1)
@@ -123,3 +123,16 @@ def test_long_chain_components_converge(spark, tmp_path):
     edges = spark.range(1, k).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     comp = analytics.connected_components(spark, edges, spark.range(1, k + 1), str(tmp_path / "c"))
     assert comp.agg(F.max("component"), F.min("component")).first() == (1, 1)
+
+
+def test_spam_scores_come_from_stored_features(spark, tmp_path):
+    # Made-up pages: spam links among itself.
+    base, at = str(tmp_path), dt.datetime(2026, 6, 1)
+    links = [(i, i + 2, "add", at) for i in range(1, 60)] + [(i + 2, i, "add", at) for i in range(1, 60, 2)]
+    spark.createDataFrame(links, "src BIGINT, dst BIGINT, op STRING, fetched_at TIMESTAMP").write.parquet(f"{base}/web_links.parquet")
+    spark.createDataFrame([(i, f"http://a/{i}", 200) for i in range(1, 62)], "page_id BIGINT, url STRING, http_status INT").write.parquet(f"{base}/web_pages.parquet")
+    spark.createDataFrame([(i, i % 2 == 1, at) for i in range(1, 62)], "page_id BIGINT, is_spam BOOLEAN, labeled_at TIMESTAMP").write.parquet(f"{base}/spam_labels.parquet")
+    scored, auc = models.train_spam_model(spark, base)
+    assert scored.count() == 61 and auc > 0.9
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
