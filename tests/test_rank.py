@@ -1,9 +1,11 @@
 """PageRank loop: golden values, invariants, strategies, salting, restart."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators.rank import rank_one_round, run_rank
+from linkrank.operators.rank import in_place, rank_one_round, run_rank
 from linkrank.operators.rounds import RoundStore
 
 IRREGULAR = [(1, 2), (1, 2), (1, 3), (2, 3), (3, 1), (3, 3), (3, 4), (5, 4)]
@@ -135,3 +137,13 @@ def test_plans_use_the_chosen_join_and_no_python(spark, state):
     res = run_rank(spark, edges, pages, iterations=1, state_dir=state)
     plan = res.ranks._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rounds_do_not_sort_the_edges_again(spark):
+    edges, _ = irregular(spark)
+    cached = in_place(edges, 4, ["src"])
+    joined = spark.range(1, 7).withColumnRenamed("id", "src").hint("merge").join(cached, "src")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    cached.unpersist()
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"(Sort|Exchange) [^\n]*\n[^\n]*(InMemoryTableScan|TableCacheQueryStage)", plan)
