@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 import pytest
 
 from linkrank.operators import closeness, communities, neighbours, strong, temporal
+from linkrank.sources import fs
 
 draw = random.Random(3)
 
@@ -142,6 +143,18 @@ def test_core_numbers(spark, edges):
     assert found == {p: (len(near[p]), core[p]) for p in range(70)}
 
 
+def test_core_rounds_look_at_few_pages(spark):
+    # On a path, bounds fall from both ends, one page each in a round.
+    folder = fs.join(fs.checkpoint_root(spark), neighbours.JOB)
+    old = set(fs.list_names(spark, folder))
+    path = [(p, p + 1) for p in range(20)]
+    found = neighbours.core_numbers(*frames(spark, path, 21)).collect()
+    assert {(r.id, r.core) for r in found} == {(p, 1) for p in range(21)}
+    tables = [spark.read.parquet(fs.join(folder, name)) for name in fs.list_names(spark, folder) if name not in old]
+    looked_at = [t.count() for t in tables if t.columns == ["id", "core"]]
+    assert len(looked_at) > 5 and max(looked_at) <= 2
+
+
 def test_earliest_arrivals(spark):
     day = lambda d: dt.datetime(2026, 6, 1) + dt.timedelta(days=d)
     spells = [(1, 2, 5, None), (2, 3, 3, 7), (2, 4, 3, 5)]
