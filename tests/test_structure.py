@@ -5,8 +5,10 @@ import random
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators import closeness, communities, neighbours, strong, temporal
+from linkrank.operators.rank import in_place
 from linkrank.sources import fs
 
 draw = random.Random(3)
@@ -155,6 +157,20 @@ def test_core_rounds_look_at_few_pages(spark):
     assert len(looked_at) > 5 and max(looked_at) <= 2
 
 
+def test_moves_shuffle_links_twice(spark):
+    pairs = [(a, b, 1.0) for a, b in [(1, 2), (2, 3), (1, 3)]]
+    weights = spark.createDataFrame(pairs + [(b, a, w) for a, b, w in pairs], "a BIGINT, b BIGINT, w DOUBLE")
+    weights = in_place(weights, 4, ["b"])
+    ones = spark.range(1, 4)
+    degrees = ones.select("id", F.lit(2.0).alias("degree"))
+    labels = ones.select("id", F.col("id").alias("community"))
+    with_links = communities._moved(weights, degrees, labels, 6.0, 1)
+    plan = with_links._jdf.queryExecution().optimizedPlan().toString()
+    # Sizes of communities come with the neighbours' labels, not by a join of their own.
+    assert plan.count("Join") == 2
+    weights.unpersist()
+
+
 def test_earliest_arrivals(spark):
     day = lambda d: dt.datetime(2026, 6, 1) + dt.timedelta(days=d)
     spells = [(1, 2, 5, None), (2, 3, 3, 7), (2, 4, 3, 5)]
