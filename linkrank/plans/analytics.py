@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
 from linkrank.operators.components import component_ids
-from linkrank.operators.rank import run_rank
+from linkrank.operators.rank import in_place, run_rank
 from linkrank.operators.rounds import RoundStore
 from linkrank.plans.crawl_graph import catalog_ids, live_edges
 from linkrank.sources import fs, tables
@@ -76,9 +76,8 @@ def hits(spark: SparkSession, edges: DataFrame, pages: DataFrame, rounds: int =
     """Hub and authority scores after ``rounds`` rounds, both L2-normalised.
 
     Each round: a(v) = sum of h(u) over u->v; h(u) = sum of a(v) over u->v;
-    then each vector is divided by its norm (a zero vector stays zero). Both
-    vectors are stored, so every join has plain tables on both sides and adaptive
-    execution can split the edges of a portal page.
+    then each vector is divided by its norm (a zero vector stays zero). The edges
+    are cached twice, in the order of each end, so that rounds shuffle only scores.
     """
     key = fs.fingerprint("hits", rounds, fs.frame_fingerprint(edges), fs.frame_fingerprint(pages))
     store = RoundStore(spark, key, state_dir)
@@ -94,12 +93,16 @@ def hits(spark: SparkSession, edges: DataFrame, pages: DataFrame, rounds: int =
     ones = v.select("id", F.lit(1.0).alias("score"))
     hubs, authorities = (store.load(f"{x}-{done:05d}") if done else ones for x in ("hubs", "authorities"))
     hub = scaled(hubs, "hub") if done else ones.withColumnRenamed("score", "hub")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from_src, from_dst = in_place(e, parts, ["src"]), in_place(e, parts, ["dst"])
     for t in range(done + 1, rounds + 1):
-        into = e.join(hub.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("score"))
+        into = from_src.join(hub.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("score"))
         authorities = store.save(f"authorities-{t:05d}", into)
-        out = e.join(authorities.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(F.sum("score").alias("score"))
+        out = from_dst.join(authorities.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id")).agg(F.sum("score").alias("score"))
         hub = scaled(store.save(f"hubs-{t:05d}", out), "hub")
         store.note(f"round-{t:05d}", f"hubs-{t:05d}", {})
+    from_src.unpersist()
+    from_dst.unpersist()
     found = v.join(hub, "id", "left").join(scaled(authorities, "authority"), "id", "left")
     return found.fillna(0.0, ["hub", "authority"]).select("id", "hub", "authority")
 

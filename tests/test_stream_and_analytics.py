@@ -118,6 +118,14 @@ def test_components_hits_and_hops(spark, tmp_path):
     assert max(auth, key=auth.get) == 2 and hub[1] == pytest.approx(hub[3])
 
 
+def test_hits_keeps_edges_in_place(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(analytics, "in_place", lambda df, parts, keys: kept.append(keys) or df)
+    edges = spark.createDataFrame([(1, 2), (3, 2)], "src BIGINT, dst BIGINT")
+    analytics.hits(spark, edges, spark.range(1, 4), rounds=1, state_dir=str(tmp_path)).collect()
+    assert kept == [["src"], ["dst"]]
+
+
 def test_long_chain_components_converge(spark, tmp_path):
     k = 200
     edges = spark.range(1, k).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
