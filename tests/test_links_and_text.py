@@ -36,6 +36,17 @@ def made_up_links(spark):
     return spark.createDataFrame(rows, LINK_SCHEMA)
 
 
+def test_links_at_several_moments(spark):
+    moments = {"early": F.lit(at(2)), "late": F.lit(at(6)), "now": None}
+    found = {(r.src, r.dst): (r.early, r.late, r.now) for r in L.live_at(made_up_links(spark), moments).collect()}
+    assert found == {(1, 2): (True, False, False), (2, 3): (False, False, False), (3, 3): (True, True, True), (5, 6): (False, True, True)}
+
+
+def test_links_are_decided_without_a_sort(spark):
+    plan = L.current_links(made_up_links(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_current_links_rules(spark):
     live = {(r.src, r.dst): r.last_seen for r in L.current_links(made_up_links(spark)).collect()}
     assert set(live) == {(3, 3), (5, 6)}
