@@ -8,12 +8,14 @@
 from __future__ import annotations
 
 import logging
+import random
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
+from linkrank.operators.rank import in_place
 from linkrank.operators.rounds import RoundStore, stored
 from linkrank.plans.crawl_graph import catalog_ids, live_edges
 from linkrank.sources import fs, tables
@@ -77,10 +79,12 @@ def random_walks(
 
     Surfers start ``walkers_per_page`` on every page. Each step a surfer
     jumps to a uniform page with probability ``teleport`` (always from a dead
-    end), else follows a uniform out-link. Every step is a join of the surfer
-    table with the numbered edges or pages, written as a round.
+    end), else follows a uniform out-link. Surfers on one page are a number, not
+    rows: they are dealt to its links in turn, from a random start, so each link
+    is as likely as the others for every surfer, and none gets lost. Every step
+    is a join of these numbers with the numbered edges or pages, written as a round.
     """
-    key = fs.fingerprint("walk", steps, walkers_per_page, teleport, seed, fs.frame_fingerprint(edges), fs.frame_fingerprint(pages))
+    key = fs.fingerprint("surfers", steps, walkers_per_page, teleport, seed, fs.frame_fingerprint(edges), fs.frame_fingerprint(pages))
     store = RoundStore(spark, key, state_dir)
     e = store.save_or_load("edges", lambda: edges.select("src", "dst").distinct())
     pg = store.save_or_load("pages", lambda: pages.select("id").distinct())
@@ -89,33 +93,31 @@ def random_walks(
     if n == 0:
         return spark.createDataFrame([], "id BIGINT, rank DOUBLE")
     idx_edges = store.save_or_load("edge_index", lambda: indexed_edges(e))
-    degree = store.save_or_load("degree", lambda: idx_edges.groupBy("src").agg(F.max("outdeg").alias("outdeg")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = in_place(idx_edges.withColumnRenamed("src", "id"), parts, ["id"])
+    ends = idx_edges.select(F.col("src").alias("id")).distinct().withColumn("leads", F.lit(True))
+    idx_pages = in_place(idx_pages.join(ends, "id", "left").select("id", "j", F.coalesce("leads", F.lit(False)).alias("leads")), parts, ["id"])
     done = min(store.last_round(), steps)
     if done:
-        walkers = store.load(f"round-{done:05d}")
+        surfers = store.load(f"round-{done:05d}")
     else:
-        walkers = pg.select(F.col("id").alias("at"), F.explode(F.sequence(F.lit(1), F.lit(walkers_per_page))).alias("_w")).drop("_w")
+        surfers = idx_pages.select("id", F.lit(walkers_per_page).cast("long").alias("n"), F.when(F.col("leads"), walkers_per_page).otherwise(0).cast("long").alias("free"))
     for t in range(done + 1, steps + 1):
-        w = walkers.join(degree.withColumnRenamed("src", "at"), "at", "left").select(
-            "at", "outdeg", F.rand(seed * 1000 + t).alias("u1"), F.rand(seed * 1000 + t + 500).alias("u2")
-        )
-        jump = F.col("outdeg").isNull() | (F.col("u1") < F.lit(teleport))
-        follow = (
-            w.where(~jump)
-            .select(F.col("at").alias("src"), F.floor(F.col("u2") * F.col("outdeg")).cast("long").alias("k"))
-            .join(idx_edges.select("src", "k", "dst"), ["src", "k"])
-            .select(F.col("dst").alias("at"))
-        )
-        jumped = (
-            w.where(jump)
-            .select(F.floor(F.col("u2") * F.lit(n)).cast("long").alias("j"))
-            .join(idx_pages, "j")
-            .select(F.col("id").alias("at"))
-        )
-        walkers = store.save(f"round-{t:05d}", follow.unionByName(jumped))
-    total = float(n * walkers_per_page)
-    counts = walkers.groupBy(F.col("at").alias("id")).agg(F.count(F.lit(1)).alias("c"))
-    return pg.join(counts, "id", "left").select("id", (F.coalesce("c", F.lit(0)) / F.lit(total)).alias("rank"))
+        # Hashes, so that a task that runs again deals alike.
+        luck = F.pmod(F.xxhash64(F.lit(seed), F.lit(t), "id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+        follow = F.col("free") - F.floor(F.col("free") * F.lit(teleport) + luck).cast("long")
+        going = surfers.select("id", "n", follow.alias("follow"))
+        jumping = going.agg(F.sum(F.col("n") - F.col("follow"))).first()[0] or 0
+        moved = going.where("follow > 0").join(links, "id").withColumn("start", F.pmod(F.xxhash64("id", F.lit(t), F.lit(seed)), "outdeg"))
+        moved = moved.select(F.col("dst").alias("id"), F.expr("((k + 1) * follow + start) div outdeg - (k * follow + start) div outdeg").alias("n"))
+        arrived = moved.where("n > 0").groupBy("id").agg(F.sum("n").alias("n"))
+        start = random.Random(seed * 1000 + t).randrange(n)
+        landed = F.expr(f"((j + 1) * {jumping} + {start}) div {n} - (j * {jumping} + {start}) div {n}")
+        now = idx_pages.join(arrived, "id", "left").select("id", "leads", (F.coalesce("n", F.lit(0)) + landed).alias("n"))
+        surfers = store.save(f"round-{t:05d}", now.select("id", "n", F.when(F.col("leads"), F.col("n")).otherwise(0).alias("free")))
+    links.unpersist()
+    idx_pages.unpersist()
+    return surfers.select("id", (F.col("n") / F.lit(float(n * walkers_per_page))).alias("rank"))
 
 
 def random_walk_rank(spark: SparkSession, base_dir: str) -> DataFrame:

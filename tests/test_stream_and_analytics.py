@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import links as L
+from linkrank.operators.rank import run_rank
 from linkrank.plans import analytics, models
 from linkrank.streaming import jobs
 
@@ -126,6 +127,16 @@ def test_hits_keeps_edges_in_place(spark, tmp_path, monkeypatch):
     assert kept == [["src"], ["dst"]]
 
 
+def test_surfers_are_numbers(spark, tmp_path):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 1), (3, 1), (3, 4)], "src BIGINT, dst BIGINT")
+    ranks = {r.id: r.rank for r in models.random_walks(spark, edges, spark.range(1, 6), walkers_per_page=100_000, state_dir=str(tmp_path)).collect()}
+    exact = {r.id: r.rank for r in run_rank(spark, edges, spark.range(1, 6), state_dir=str(tmp_path)).ranks.collect()}
+    assert sum(ranks.values()) == pytest.approx(1, abs=1e-12)
+    assert ranks == pytest.approx(exact, rel=0.01)
+    rounds = [spark.read.parquet(str(p)) for p in tmp_path.glob("linkrank-state/*/round-*/*") if "n" in spark.read.parquet(str(p)).columns]
+    assert len(rounds) == 10 and all(r.count() == 5 for r in rounds)
+
+
 def test_long_chain_components_converge(spark, tmp_path):
     k = 200
     edges = spark.range(1, k).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
