@@ -131,8 +131,9 @@ def random_walk_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return random_walks(spark, edges, pages).select(F.col("id").alias("page_id"), "rank")
 
 
-#: Folder of the tables that the spam classifier reads more than once.
+#: Folders of the tables that the models read more than once.
 SPAM_JOB = "linkrank-spam"
+PREDICTION_JOB = "linkrank-prediction"
 
 
 def page_features(spark: SparkSession, base_dir: str, known_spam: DataFrame) -> DataFrame:
@@ -231,10 +232,6 @@ def _instant(day: str):
     return F.timestamp_seconds(F.lit(int(datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=timezone.utc).timestamp())))
 
 
-def live_before(links: DataFrame, instant) -> DataFrame:
-    return L.current_links(links.where(F.col("fetched_at") < instant)).select("src", "dst")
-
-
 def reciprocation_features(live: DataFrame) -> DataFrame:
     """Candidates v->u for every live u->v without v->u, with their features."""
     deg = L.page_degrees(live)
@@ -264,17 +261,18 @@ def predict_reciprocal_links(spark: SparkSession, links: DataFrame, cutoff: str
     from pyspark.ml.functions import vector_to_array
 
     cols = ["g_s_out", "g_s_in", "g_d_out", "g_d_in"]
-    at_train = live_before(links, _instant(train_cutoff))
-    at_cut = live_before(links, _instant(cutoff))
-    final = L.current_links(links).select("src", "dst")
-    train = reciprocation_features(at_train).join(
-        at_cut.select("src", "dst", F.lit(1.0).alias("label")), ["src", "dst"], "left"
-    ).fillna(0.0, ["label"])
+    # Pairs that were live at either date or are now, decided in one pass over the log.
+    held = L.live_at(links, {"at_train": _instant(train_cutoff), "at_cut": _instant(cutoff), "at_end": None})
+    held = stored(held.where("at_train or at_cut or at_end"), PREDICTION_JOB)
+    live = lambda when: held.where(when).select("src", "dst")
+    labelled = lambda rows, when: rows.join(live(when).withColumn("label", F.lit(1.0)), ["src", "dst"], "left").fillna(0.0, ["label"])
+    # Fitting and evaluation read their rows several times.
+    train = stored(labelled(reciprocation_features(live("at_train")), "at_cut"), PREDICTION_JOB)
     model = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="features"), LogisticRegression(regParam=0.01)]).fit(train)
-    cand = reciprocation_features(at_cut)
-    scored = model.transform(cand).select("src", "dst", vector_to_array(F.col("probability")).getItem(1).alias("score"))
-    truth = scored.join(final.select("src", "dst", F.lit(1.0).alias("label")), ["src", "dst"], "left").fillna(0.0, ["label"])
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(truth)
+    cand = stored(labelled(reciprocation_features(live("at_cut")), "at_end"), PREDICTION_JOB)
+    scored = model.transform(cand).select("src", "dst", vector_to_array(F.col("probability")).getItem(1).alias("score"), "label")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
+    scored = scored.drop("label")
     log.info("reciprocal link prediction AUC %.4f", auc)
     return scored, auc
 

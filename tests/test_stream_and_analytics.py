@@ -137,6 +137,18 @@ def test_surfers_are_numbers(spark, tmp_path):
     assert len(rounds) == 10 and all(r.count() == 5 for r in rounds)
 
 
+def test_predictions_come_from_stored_candidates(spark):
+    # Made-up links: the first third is answered in time to learn from, the second before the end.
+    day = lambda d: dt.datetime(2026, 7, 1) + dt.timedelta(days=d)
+    rows = [(i, i + 100, "add", day(0)) for i in range(30)]
+    rows += [(i + 100, i, "add", day(35 if i < 10 else 55)) for i in range(20)]
+    links = spark.createDataFrame(rows, "src BIGINT, dst BIGINT, op STRING, fetched_at TIMESTAMP")
+    scored, _ = models.predict_reciprocal_links(spark, links)
+    assert {(r.src, r.dst) for r in scored.collect()} == {(i + 100, i) for i in range(10, 30)}
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
+
+
 def test_long_chain_components_converge(spark, tmp_path):
     k = 200
     edges = spark.range(1, k).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
