@@ -1,10 +1,13 @@
 """PageRank loop: golden values, invariants, strategies, salting, restart."""
 
+import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators import rank_blocks
 from linkrank.operators.rank import in_place, rank_one_round, run_rank
 from linkrank.operators.rounds import RoundStore
 
@@ -147,3 +150,21 @@ def test_rounds_do_not_sort_the_edges_again(spark):
     cached.unpersist()
     assert "SortMergeJoin" in plan
     assert not re.search(r"(Sort|Exchange) [^\n]*\n[^\n]*(InMemoryTableScan|TableCacheQueryStage)", plan)
+
+
+def test_later_rounds_write_less_and_many_blocks_give_the_same_ranks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rank_blocks, "BLOCK", 3000)
+    n, draw = 9000, np.random.default_rng(5)
+    src, dst = draw.integers(0, n // 2, 40000), (draw.random(40000) ** 3 * n).astype(int)
+    edges = spark.createDataFrame(list(zip(src.tolist(), dst.tolist())), "src BIGINT, dst BIGINT")
+    out, want, change, rounds = np.bincount(src, minlength=n), np.full(n, 1 / n), 1, 0
+    while change >= 1e-8:
+        mass = np.bincount(dst, want[src] / out[src], n)
+        new = 0.85 * (mass + want[out == 0].sum() / n) + 0.15 / n
+        want, change, rounds = new, abs(new - want).sum(), rounds + 1
+    found = run_rank(spark, edges, spark.range(n), iterations=100, tolerance=1e-8, salt_cap=5000, state_dir=str(tmp_path))
+    assert found.rounds == rounds
+    got = np.array([r.rank for r in found.ranks.orderBy("id").collect()])
+    assert abs(got / want - 1).max() < 1e-9
+    size = lambda t: sum(os.path.getsize(f.removeprefix("file://")) for f in found.store.load(f"round-{t:05d}").inputFiles())
+    assert size(rounds) < 0.7 * size(1)
