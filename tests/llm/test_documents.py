@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -267,3 +269,14 @@ def test_quality_knows_rare_words_beside_many_others(spark):
 
 def test_hashes_tell_texts_apart():
     assert hashlib.sha256(near_duplicates.shingle_hashes("a b c d e").tobytes()) != hashlib.sha256(near_duplicates.shingle_hashes("a b c d f").tobytes())
+
+
+def test_quality_reads_few_texts_at_a_time():
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(40_000)) for i in range(1, 41)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    total = sum(pa.compute.sum(part.column("n")).as_py() for part in quality.neighbours([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 40 * 39_999
+    assert peak < 40 << 20
